@@ -60,4 +60,4 @@ def format_iso_utc(ts) -> Column:
 
 def collection_day(lake_file) -> Column:
     """The collection day folder of a lake path 'raw/channel_messages/<yyyy-MM-dd>/...'."""
-    return F.try_to_date(F.regexp_extract(_col(lake_file), r"(?:^|/)(\d{4}-\d{2}-\d{2})/", 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(_col(lake_file), r"(?:^|/)(\d{4}-\d{2}-\d{2})/", 1), "yyyy-MM-dd")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.functions.dates import parse_iso_timestamp
-from chanlake.operators import detections, messages, reports, warehouse
+from chanlake.operators import audits, detections, ingest, messages, quality, reports, sketches, tokens, warehouse
 from chanlake.session import prepare
 from chanlake.sources.tables import read_table
 
@@ -181,3 +181,151 @@ def weekday_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_channel_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_channel_summary(_staged(spark, root))
+
+
+# -- text -------------------------------------------------------------------------
+
+
+def _raw(spark: SparkSession, root: str) -> DataFrame:
+    return messages.raw_messages(_lake(spark, root))
+
+
+def tokenize(spark: SparkSession, root: str) -> DataFrame:
+    return tokens.tokenize(_raw(spark, root))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    return tokens.token_counts(_raw(spark, root))
+
+
+def top_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return tokens.top_tokens(_raw(spark, root))
+
+
+def top_tokens_full_corpus(spark: SparkSession, root: str) -> DataFrame:
+    return tokens.top_tokens_full_corpus(_raw(spark, root))
+
+
+def top_tokens_per_channel(spark: SparkSession, root: str) -> DataFrame:
+    return tokens.top_tokens_per_channel(_raw(spark, root))
+
+
+def sample_texts(spark: SparkSession, root: str) -> DataFrame:
+    return tokens.sample_texts(_raw(spark, root)).select("seq", "channel_name", "message_id", "message_text")
+
+
+# -- checks ------------------------------------------------------------------------
+
+
+def check_stg_message_id_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(_staged(spark, root), "message_id")
+
+
+def check_negative_views(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_non_negative(_staged(spark, root)).select("channel_name", "message_id", "view_count")
+
+
+def check_future_messages(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return quality.check_not_future(_staged(spark, root), as_of).select("channel_name", "message_id", "message_date")
+
+
+def check_detection_message_id_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(fct_image_detections(spark, root), "message_id")
+
+
+def quality_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    stg = _staged(spark, root)
+    return quality.quality_report(
+        stg,
+        warehouse.dim_channels(stg),
+        warehouse.dim_dates(stg),
+        warehouse.fct_messages(stg),
+        warehouse.fct_image_detections(detections.raw_detections(_runs(spark, root)), stg),
+        as_of,
+    )
+
+
+# -- ingest and audits -------------------------------------------------------------
+
+
+def normalize_messages(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return ingest.normalize_messages(read_table(spark, root, "fetched_posts"))
+
+
+def collect_channel_posts(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return ingest.collect_channel_posts(read_table(spark, root, "fetched_posts"), read_table(spark, root, "tracked_channels"))
+
+
+def latest_per_channel(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return ingest.latest_per_channel(read_table(spark, root, "fetched_posts"), read_table(spark, root, "tracked_channels"))
+
+
+def new_fetched_posts(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.new_fetched_posts(read_table(spark, root, "fetched_posts"), _raw(spark, root))
+
+
+def quarantine_lake_records(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.quarantine_lake_records(_lake(spark, root))
+
+
+def media_path_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return audits.media_path_mismatch(_raw(spark, root))
+
+
+def read_images(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return audits.stored_images(read_table(spark, root, "image_store"))
+
+
+def pending_media(spark: SparkSession, root: str) -> DataFrame:
+    return audits.pending_media(_raw(spark, root), read_table(spark, root, "image_store"))
+
+
+def orphan_images(spark: SparkSession, root: str) -> DataFrame:
+    return audits.orphan_images(_raw(spark, root), read_table(spark, root, "image_store"))
+
+
+def shared_message_ids(spark: SparkSession, root: str) -> DataFrame:
+    return audits.shared_message_ids(_staged(spark, root))
+
+
+def recollection_report(spark: SparkSession, root: str) -> DataFrame:
+    return audits.recollection_report(_lake(spark, root))
+
+
+def image_coverage_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return audits.image_coverage_by_channel(
+        _raw(spark, root), read_table(spark, root, "image_store"), read_table(spark, root, "detector_runs")
+    )
+
+
+def collection_lag(spark: SparkSession, root: str) -> DataFrame:
+    return audits.collection_lag(_raw(spark, root))
+
+
+def channel_titles(spark: SparkSession, root: str) -> DataFrame:
+    return audits.channel_titles(_lake(spark, root))
+
+
+def api_request_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct channel names of the raw table equal those of the landed records,
+    so the landed records are read directly without deduplicating them."""
+    return audits.api_request_volume(read_table(spark, root, "api_requests"), _lake(spark, root))
+
+
+# -- approximate -------------------------------------------------------------------
+
+
+def approx_top_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_top_tokens(_raw(spark, root))
+
+
+def approx_distinct_posts_per_channel(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_posts_per_channel(_lake(spark, root))
+
+
+def approx_view_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_view_quantiles(_staged(spark, root))

@@ -238,3 +238,220 @@ m AS (SELECT r.request_id, t.channel_name, t.message_id, t.post_time,
       FROM r JOIN t ON t.lt LIKE r.pattern ESCAPE '\\')
 SELECT request_id, CAST(rank AS INTEGER) AS rank, channel_name, message_id, {_day('post_time')} AS date
 FROM m WHERE rank <= 50"""
+
+# -- text --------------------------------------------------------------------------
+
+_TOKENS_CTE = """toks AS (
+  SELECT channel_name, message_id, lake_file, file_pos, t.pos - 1 AS pos, t.token
+  FROM raw, LATERAL (SELECT unnest(regexp_extract_all(lower(message_text), '[\\pL\\pN_]+')) AS token,
+                            generate_subscripts(regexp_extract_all(lower(message_text), '[\\pL\\pN_]+'), 1) AS pos) t
+  WHERE message_text IS NOT NULL)"""
+
+TOKENIZE_SQL = f"WITH {RAW_MESSAGES_CTE},\n{_TOKENS_CTE}\nSELECT channel_name, message_id, CAST(pos AS INTEGER) AS pos, token FROM toks"
+
+TOKEN_COUNTS_SQL = f"""WITH {RAW_MESSAGES_CTE},
+{_TOKENS_CTE}
+SELECT token, count(*) AS count, count(DISTINCT (channel_name, message_id)) AS messages
+FROM toks WHERE length(token) >= 4 GROUP BY token"""
+
+TOP_TOKENS_FULL_CORPUS_SQL = f"""WITH {RAW_MESSAGES_CTE},
+{_TOKENS_CTE},
+c AS (SELECT token, count(*) AS count, min((lake_file, file_pos, pos)) AS first_seen
+      FROM toks WHERE length(token) >= 4 GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, first_seen) AS INTEGER) AS rank, token, count
+FROM c ORDER BY count DESC, first_seen LIMIT 10"""
+
+SAMPLE_TEXTS_SQL = f"""WITH {RAW_MESSAGES_CTE}
+SELECT CAST(row_number() OVER (ORDER BY lake_file, file_pos) AS INTEGER) AS seq, channel_name, message_id, message_text
+FROM raw WHERE message_text IS NOT NULL ORDER BY lake_file, file_pos LIMIT 1000"""
+
+TOP_TOKENS_SQL = f"""WITH {RAW_MESSAGES_CTE.replace('FROM lake_posts) WHERE rn = 1)', 'FROM lake_posts) WHERE rn = 1),')}
+sample AS (SELECT * FROM raw0 WHERE message_text IS NOT NULL ORDER BY lake_file, file_pos LIMIT 1000),
+{_TOKENS_CTE.replace('FROM raw,', 'FROM sample,')},
+c AS (SELECT token, count(*) AS count, min((lake_file, file_pos, pos)) AS first_seen
+      FROM toks WHERE length(token) >= 4 GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, first_seen) AS INTEGER) AS rank, token, count
+FROM c ORDER BY count DESC, first_seen LIMIT 10""".replace("WITH raw AS", "WITH raw0 AS")
+
+TOP_TOKENS_PER_CHANNEL_SQL = f"""WITH {RAW_MESSAGES_CTE},
+{_TOKENS_CTE},
+c AS (SELECT channel_name, token, count(*) AS count, min((lake_file, file_pos, pos)) AS first_seen
+      FROM toks WHERE length(token) >= 4 GROUP BY channel_name, token),
+r AS (SELECT *, row_number() OVER (PARTITION BY channel_name ORDER BY count DESC, first_seen) AS rank FROM c)
+SELECT channel_name, CAST(rank AS INTEGER) AS rank, token, count FROM r WHERE rank <= 10"""
+
+# -- checks --------------------------------------------------------------------------
+
+CHECK_STG_MESSAGE_ID_UNIQUE_SQL = WITH_STAGED + """
+SELECT message_id, count(*) AS occurrences FROM stg WHERE message_id IS NOT NULL
+GROUP BY message_id HAVING count(*) > 1"""
+
+CHECK_NEGATIVE_VIEWS_SQL = WITH_STAGED + "\nSELECT channel_name, message_id, view_count FROM stg WHERE view_count < 0"
+
+CHECK_FUTURE_MESSAGES_SQL = WITH_STAGED + """
+SELECT channel_name, message_id, message_date FROM stg WHERE message_date > TIMESTAMPTZ '2025-01-15 00:00:00+00:00'"""
+
+CHECK_DETECTION_MESSAGE_ID_UNIQUE_SQL = WITH_STAGED + f""",
+{_DETECTION_CTES},
+{_FCT_IMAGES_CTE}
+SELECT message_id, count(*) AS occurrences FROM fimg WHERE message_id IS NOT NULL
+GROUP BY message_id HAVING count(*) > 1"""
+
+QUALITY_REPORT_SQL = _STAR_CTES + f""",
+{_DETECTION_CTES},
+{_FCT_IMAGES_CTE},
+dcf AS (SELECT channel_name, md5(channel_name) AS channel_key FROM stg GROUP BY channel_name),
+checks AS (
+  SELECT 'stg_messages' AS table_name, 'message_id' AS column_name, 'unique' AS check_name,
+         (SELECT count(*) FROM (SELECT message_id FROM stg WHERE message_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'stg_messages', 'message_id', 'not_null', (SELECT count(*) FROM stg WHERE message_id IS NULL)
+  UNION ALL SELECT 'stg_messages', 'view_count', 'views_non_negative', (SELECT count(*) FROM stg WHERE view_count < 0)
+  UNION ALL SELECT 'stg_messages', 'message_date', 'not_future',
+                   (SELECT count(*) FROM stg WHERE message_date > TIMESTAMPTZ '2025-01-15 00:00:00+00:00')
+  UNION ALL SELECT 'dim_channels', 'channel_key', 'unique',
+                   (SELECT count(*) FROM (SELECT channel_key FROM dcf WHERE channel_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_channels', 'channel_key', 'not_null', (SELECT count(*) FROM dcf WHERE channel_key IS NULL)
+  UNION ALL SELECT 'dim_channels', 'channel_name', 'not_null', (SELECT count(*) FROM dcf WHERE channel_name IS NULL)
+  UNION ALL SELECT 'dim_dates', 'date_key', 'unique',
+                   (SELECT count(*) FROM (SELECT date_key FROM dd WHERE date_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_dates', 'date_key', 'not_null', (SELECT count(*) FROM dd WHERE date_key IS NULL)
+  UNION ALL SELECT 'fct_messages', 'message_id', 'unique',
+                   (SELECT count(*) FROM (SELECT message_id FROM fct WHERE message_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'fct_messages', 'message_id', 'not_null', (SELECT count(*) FROM fct WHERE message_id IS NULL)
+  UNION ALL SELECT 'fct_messages', 'channel_key', 'not_null', (SELECT count(*) FROM fct WHERE channel_key IS NULL)
+  UNION ALL SELECT 'fct_messages', 'channel_key', 'relationship',
+                   (SELECT count(*) FROM fct WHERE channel_key IS NOT NULL AND channel_key NOT IN (SELECT channel_key FROM dcf WHERE channel_key IS NOT NULL))
+  UNION ALL SELECT 'fct_image_detections', 'message_id', 'not_null', (SELECT count(*) FROM fimg WHERE message_id IS NULL)
+  UNION ALL SELECT 'fct_image_detections', 'message_id', 'unique',
+                   (SELECT count(*) FROM (SELECT message_id FROM fimg WHERE message_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)))
+SELECT table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM checks"""
+
+# -- ingest ----------------------------------------------------------------------------
+
+_HANDLE = "regexp_replace({h}, '^@+|@+$', '', 'g')"
+
+NORMALIZE_MESSAGES_SQL = f"""
+SELECT id AS message_id, {_HANDLE.format(h='channel_username')} AS channel_name, channel_title,
+       strftime(timezone('UTC', date), '%Y-%m-%dT%H:%M:%S') || '+00:00' AS message_date,
+       message AS message_text, has_photo AS has_media,
+       CASE WHEN has_photo THEN 'data/raw/images/' || {_HANDLE.format(h='channel_username')} || '/' || CAST(id AS VARCHAR) || '.jpg' END AS image_path,
+       coalesce(views, 0) AS views, coalesce(forwards, 0) AS forwards, fetched_at
+FROM fetched_posts"""
+
+_ACTIVE = f"active AS (SELECT DISTINCT {_HANDLE.format(h='channel_username')} AS channel_name FROM tracked_channels WHERE active)"
+
+COLLECT_CHANNEL_POSTS_SQL = f"""
+WITH {_ACTIVE},
+f AS (SELECT *, {_HANDLE.format(h='channel_username')} AS cname, CAST(timezone('UTC', fetched_at) AS DATE) AS collection_day
+      FROM fetched_posts),
+one AS (SELECT * EXCLUDE (rn) FROM (
+          SELECT *, row_number() OVER (PARTITION BY collection_day, cname, id ORDER BY fetched_at DESC, views DESC NULLS LAST) AS rn
+          FROM f WHERE cname IN (SELECT channel_name FROM active)) WHERE rn = 1),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY collection_day, cname ORDER BY id DESC) AS n FROM one) WHERE n <= 100)
+SELECT collection_day, id AS message_id, cname AS channel_name, channel_title,
+       strftime(timezone('UTC', date), '%Y-%m-%dT%H:%M:%S') || '+00:00' AS message_date,
+       message AS message_text, has_photo AS has_media,
+       CASE WHEN has_photo THEN 'data/raw/images/' || cname || '/' || CAST(id AS VARCHAR) || '.jpg' END AS image_path,
+       coalesce(views, 0) AS views, coalesce(forwards, 0) AS forwards
+FROM top"""
+
+LATEST_PER_CHANNEL_SQL = f"""
+WITH {_ACTIVE},
+f AS (SELECT *, {_HANDLE.format(h='channel_username')} AS cname FROM fetched_posts),
+one AS (SELECT * EXCLUDE (rn) FROM (
+          SELECT *, row_number() OVER (PARTITION BY cname, id ORDER BY fetched_at DESC, views DESC NULLS LAST) AS rn
+          FROM f WHERE cname IN (SELECT channel_name FROM active)) WHERE rn = 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY cname ORDER BY id DESC) AS rank FROM one)
+SELECT cname AS channel_name, id AS message_id, CAST(rank AS INTEGER) AS rank, date, views, fetched_at FROM r WHERE rank <= 100"""
+
+NEW_FETCHED_POSTS_SQL = f"""
+WITH {RAW_MESSAGES_CTE},
+f AS (SELECT {_HANDLE.format(h='channel_username')} AS channel_name, id AS message_id, fetched_at, date FROM fetched_posts)
+SELECT channel_name, message_id, min(fetched_at) AS first_fetched_at, min(date) AS date
+FROM f WHERE NOT EXISTS (SELECT 1 FROM raw WHERE raw.channel_name = f.channel_name AND raw.message_id = f.message_id)
+GROUP BY channel_name, message_id"""
+
+QUARANTINE_LAKE_RECORDS_SQL = f"""
+SELECT lake_file, file_pos, channel_name, message_id, message_date, reason FROM (
+  SELECT *, CASE WHEN channel_name IS NULL OR trim(channel_name) = '' THEN 'no_channel'
+                 WHEN message_id IS NULL THEN 'no_id'
+                 WHEN message_date IS NOT NULL AND ({_ts('message_date')}) IS NULL THEN 'bad_date'
+                 WHEN message_date IS NULL THEN 'no_date'
+                 WHEN views < 0 THEN 'negative_views' END AS reason
+  FROM lake_posts) WHERE reason IS NOT NULL"""
+
+# -- audits ------------------------------------------------------------------------------
+
+MEDIA_PATH_MISMATCH_SQL = f"""
+WITH {RAW_MESSAGES_CTE}
+SELECT channel_name, message_id, has_media, image_path, reason FROM (
+  SELECT *, CASE WHEN has_media AND image_path IS NULL THEN 'missing_path'
+                 WHEN NOT has_media AND image_path IS NOT NULL THEN 'path_without_media'
+                 WHEN NOT suffix(replace(image_path, '\\', '/'), '/' || channel_name || '/' || CAST(message_id AS VARCHAR) || '.jpg')
+                 THEN 'foreign_path' END AS reason
+  FROM raw) WHERE reason IS NOT NULL"""
+
+_SEG = "string_split({p}, '/')"
+
+READ_IMAGES_SQL = """
+SELECT path, CASE WHEN contains(path, '/') THEN string_split(path, '/')[-2] END AS channel_name,
+       regexp_replace(string_split(path, '/')[-1], '\\.jpg$', '') AS message_id, length, modificationTime
+FROM image_store WHERE suffix(path, '.jpg')"""
+
+PENDING_MEDIA_SQL = f"""
+WITH {RAW_MESSAGES_CTE}
+SELECT channel_name, message_id, image_path FROM raw r
+WHERE has_media AND NOT EXISTS (
+  SELECT 1 FROM image_store s
+  WHERE string_split(s.path, '/')[-1] = CAST(r.message_id AS VARCHAR) || '.jpg'
+    AND contains(s.path, '/') AND string_split(s.path, '/')[-2] = r.channel_name)"""
+
+ORPHAN_IMAGES_SQL = f"""
+WITH {RAW_MESSAGES_CTE},
+f AS (SELECT path, CASE WHEN contains(path, '/') THEN string_split(path, '/')[-2] END AS channel_name,
+             regexp_replace(string_split(path, '/')[-1], '\\.[^.]*$', '') AS message_id FROM image_store)
+SELECT path, channel_name, message_id FROM f
+WHERE NOT EXISTS (SELECT 1 FROM raw WHERE raw.channel_name = f.channel_name AND CAST(raw.message_id AS VARCHAR) = f.message_id)"""
+
+SHARED_MESSAGE_IDS_SQL = WITH_STAGED + """
+SELECT message_id, count(DISTINCT channel_name) AS channel_count FROM stg GROUP BY message_id HAVING count(DISTINCT channel_name) >= 2"""
+
+RECOLLECTION_REPORT_SQL = """
+SELECT channel_name, message_id, count(*) AS copies, count(DISTINCT lake_file) AS files,
+       arg_min_null(views, (lake_file, file_pos)) AS first_views, arg_max_null(views, (lake_file, file_pos)) AS last_views,
+       count(DISTINCT message_text) + max(CASE WHEN message_text IS NULL THEN 1 ELSE 0 END) >= 2 AS text_changed
+FROM lake_posts GROUP BY channel_name, message_id HAVING count(*) >= 2"""
+
+IMAGE_COVERAGE_BY_CHANNEL_SQL = f"""
+WITH {RAW_MESSAGES_CTE},
+p AS (SELECT channel_name, message_id, image_path FROM raw WHERE has_media)
+SELECT channel_name, count(*) AS photo_posts, count(image_path) AS with_path,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM image_store s
+                        WHERE suffix(s.path, '/' || p.channel_name || '/' || CAST(p.message_id AS VARCHAR) || '.jpg'))) AS stored,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM detector_runs d WHERE d.error IS NULL
+                        AND suffix(replace(d.image_path, '\\', '/'), '/' || p.channel_name || '/' || CAST(p.message_id AS VARCHAR) || '.jpg'))) AS detected
+FROM p GROUP BY channel_name"""
+
+COLLECTION_LAG_SQL = f"""
+WITH {RAW_MESSAGES_CTE},
+l AS (SELECT channel_name,
+             CAST(regexp_extract(lake_file, '(^|/)(\\d{{4}}-\\d{{2}}-\\d{{2}})/', 2) AS DATE) - {_day(_ts('message_date'))} AS lag_days
+      FROM raw WHERE ({_ts('message_date')}) IS NOT NULL)
+SELECT channel_name, count(*) AS messages, count(*) FILTER (WHERE lag_days > 2) AS late_messages,
+       CAST(max(lag_days) AS INTEGER) AS max_lag_days, avg(lag_days)::DOUBLE AS mean_lag_days
+FROM l GROUP BY channel_name"""
+
+CHANNEL_TITLES_SQL = """
+SELECT channel_name, channel_title,
+       min(CAST(regexp_extract(lake_file, '(^|/)(\\d{4}-\\d{2}-\\d{2})/', 2) AS DATE)) AS first_seen,
+       max(CAST(regexp_extract(lake_file, '(^|/)(\\d{4}-\\d{2}-\\d{2})/', 2) AS DATE)) AS last_seen,
+       count(*) AS records
+FROM lake_posts GROUP BY channel_name, channel_title"""
+
+API_REQUEST_VOLUME_SQL = """
+WITH known AS (SELECT DISTINCT channel_name FROM lake_posts WHERE channel_name IS NOT NULL)
+SELECT endpoint, CAST(timezone('UTC', requested_at) AS DATE) AS date, count(*) AS requests,
+       count(*) FILTER (WHERE CASE WHEN endpoint = '/api/channels/activity' THEN channel_name IN (SELECT channel_name FROM known)
+                                   WHEN endpoint = '/api/search/messages' THEN keyword IS NOT NULL
+                                   ELSE true END) AS answerable
+FROM api_requests GROUP BY endpoint, CAST(timezone('UTC', requested_at) AS DATE)"""

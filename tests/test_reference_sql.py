@@ -36,6 +36,32 @@ CASES = {
     "monthly_channel_summary": (jobs.monthly_channel_summary, R.MONTHLY_CHANNEL_SUMMARY_SQL),
     "search_messages": (jobs.search_messages, R.SEARCH_MESSAGES_SQL),
     "batch_search_requests": (jobs.batch_search_requests, R.BATCH_SEARCH_REQUESTS_SQL),
+    "tokenize": (jobs.tokenize, R.TOKENIZE_SQL),
+    "token_counts": (jobs.token_counts, R.TOKEN_COUNTS_SQL),
+    "top_tokens": (jobs.top_tokens, R.TOP_TOKENS_SQL),
+    "top_tokens_full_corpus": (jobs.top_tokens_full_corpus, R.TOP_TOKENS_FULL_CORPUS_SQL),
+    "top_tokens_per_channel": (jobs.top_tokens_per_channel, R.TOP_TOKENS_PER_CHANNEL_SQL),
+    "sample_texts": (jobs.sample_texts, R.SAMPLE_TEXTS_SQL),
+    "check_stg_message_id_unique": (jobs.check_stg_message_id_unique, R.CHECK_STG_MESSAGE_ID_UNIQUE_SQL),
+    "check_negative_views": (jobs.check_negative_views, R.CHECK_NEGATIVE_VIEWS_SQL),
+    "check_future_messages": (jobs.check_future_messages, R.CHECK_FUTURE_MESSAGES_SQL),
+    "check_detection_message_id_unique": (jobs.check_detection_message_id_unique, R.CHECK_DETECTION_MESSAGE_ID_UNIQUE_SQL),
+    "quality_report": (jobs.quality_report, R.QUALITY_REPORT_SQL),
+    "normalize_messages": (jobs.normalize_messages, R.NORMALIZE_MESSAGES_SQL),
+    "collect_channel_posts": (jobs.collect_channel_posts, R.COLLECT_CHANNEL_POSTS_SQL),
+    "latest_per_channel": (jobs.latest_per_channel, R.LATEST_PER_CHANNEL_SQL),
+    "new_fetched_posts": (jobs.new_fetched_posts, R.NEW_FETCHED_POSTS_SQL),
+    "quarantine_lake_records": (jobs.quarantine_lake_records, R.QUARANTINE_LAKE_RECORDS_SQL),
+    "media_path_mismatch": (jobs.media_path_mismatch, R.MEDIA_PATH_MISMATCH_SQL),
+    "read_images": (jobs.read_images, R.READ_IMAGES_SQL),
+    "pending_media": (jobs.pending_media, R.PENDING_MEDIA_SQL),
+    "orphan_images": (jobs.orphan_images, R.ORPHAN_IMAGES_SQL),
+    "shared_message_ids": (jobs.shared_message_ids, R.SHARED_MESSAGE_IDS_SQL),
+    "recollection_report": (jobs.recollection_report, R.RECOLLECTION_REPORT_SQL),
+    "image_coverage_by_channel": (jobs.image_coverage_by_channel, R.IMAGE_COVERAGE_BY_CHANNEL_SQL),
+    "collection_lag": (jobs.collection_lag, R.COLLECTION_LAG_SQL),
+    "channel_titles": (jobs.channel_titles, R.CHANNEL_TITLES_SQL),
+    "api_request_volume": (jobs.api_request_volume, R.API_REQUEST_VOLUME_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
