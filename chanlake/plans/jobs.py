@@ -15,9 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.functions.dates import parse_iso_timestamp
-from chanlake.operators import audits, detections, ingest, messages, quality, reports, sketches, tokens, warehouse
-from chanlake.session import prepare
+from chanlake.operators import (
+    audits,
+    detections,
+    ingest,
+    loading,
+    messages,
+    quality,
+    reports,
+    sketches,
+    tokens,
+    vision,
+    warehouse,
+)
+from chanlake.plans import pipeline
+from chanlake.session import prepare, work_dir
+from chanlake.sources import lake
 from chanlake.sources.tables import read_table
+from chanlake.streaming import jobs as stream_jobs
 
 # Default report parameters.
 DEFAULT_CHANNEL = "babyhub"
@@ -329,3 +344,96 @@ def approx_distinct_posts_per_channel(spark: SparkSession, root: str) -> DataFra
 
 def approx_view_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_view_quantiles(_staged(spark, root))
+
+
+# -- landing files -------------------------------------------------------------------
+
+
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return read_table(spark, root, "lake_files")
+
+
+def read_message_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the readable landing files, before cleaning."""
+    return lake.lake_records(_files(spark, root))
+
+
+def lake_file_report(spark: SparkSession, root: str) -> DataFrame:
+    """One status row per landing file; skipped and invalid files are logged."""
+    return lake.lake_file_report(_files(spark, root))
+
+
+def load_raw_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Raw messages loaded from the landing files: first record per channel and id."""
+    return loading.load_raw_messages(lake.lake_records(_files(spark, root), parse_dates=True))
+
+
+def resume_raw_load(spark: SparkSession, root: str) -> DataFrame:
+    """Raw messages from the landed lake merged with the records of the landing files."""
+    existing = loading.existing_from_lake(_lake(spark, root))
+    merged = loading.merge_new_records(existing, lake.lake_records(_files(spark, root)))
+    return merged.select(*loading.RAW_COLUMNS)
+
+
+# -- streams ---------------------------------------------------------------------------
+
+
+def stream_raw_messages(spark: SparkSession, root: str) -> DataFrame:
+    return stream_jobs.stream_raw_messages(spark, root)
+
+
+def stream_channel_activity(spark: SparkSession, root: str) -> DataFrame:
+    return stream_jobs.stream_channel_activity(spark, root)
+
+
+def stream_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    return stream_jobs.stream_token_counts(spark, root)
+
+
+def stream_visual_content_stats(spark: SparkSession, root: str) -> DataFrame:
+    return stream_jobs.stream_visual_content_stats(spark, root)
+
+
+# -- detection and end-to-end runs ----------------------------------------------------
+
+
+def detect_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Detector output for every stored .jpg image (stand-in detector, see :mod:`vision`)."""
+    prepare(spark)
+    return vision.detect_objects(vision.stored_jpegs(read_table(spark, root, "image_store")))
+
+
+def enrich_images(spark: SparkSession, root: str) -> DataFrame:
+    """Classified raw detection rows for every readable stored .jpg image."""
+    prepare(spark)
+    return vision.enrich_images(read_table(spark, root, "image_store"))
+
+
+def build_warehouse(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Build the marts into a fresh folder under the checkpoint folder and return the checks."""
+    target = work_dir(spark, "warehouse")
+    raw = messages.raw_messages(_lake(spark, root))
+    raw = spark_stored(raw, f"{target}/raw_messages")
+    dets = spark_stored(detections.raw_detections(_runs(spark, root)), f"{target}/raw_detections")
+    return pipeline.build_warehouse(spark, raw, dets, target, as_of)
+
+
+def daily_refresh(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One scheduled run into a fresh run folder; returns the checks of the rebuilt marts."""
+    prepare(spark)
+    return pipeline.daily_refresh(
+        spark,
+        read_table(spark, root, "lake_files"),
+        read_table(spark, root, "lake_posts"),
+        read_table(spark, root, "image_store"),
+        read_table(spark, root, "detector_runs"),
+        work_dir(spark, "daily-refresh"),
+        as_of,
+    )
+
+
+def spark_stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` and read it back, cutting the lineage at a stored copy."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -455,3 +455,17 @@ SELECT endpoint, CAST(timezone('UTC', requested_at) AS DATE) AS date, count(*) A
                                    WHEN endpoint = '/api/search/messages' THEN keyword IS NOT NULL
                                    ELSE true END) AS answerable
 FROM api_requests GROUP BY endpoint, CAST(timezone('UTC', requested_at) AS DATE)"""
+
+# -- streams: the final state equals a batch computation --------------------------
+
+STREAM_CHANNEL_ACTIVITY_SQL = WITH_STAGED + f"""
+SELECT channel_name, {_day('message_date')} AS date, count(*) AS post_count
+FROM stg WHERE message_date IS NOT NULL GROUP BY channel_name, {_day('message_date')}"""
+
+STREAM_TOKEN_COUNTS_SQL = f"""WITH {RAW_MESSAGES_CTE},
+{_TOKENS_CTE}
+SELECT token, count(*) AS count FROM toks WHERE length(token) >= 4 GROUP BY token"""
+
+STREAM_VISUAL_CONTENT_STATS_SQL = f"""
+WITH {_DETECTION_CTES}
+SELECT image_category, count(*) AS images FROM det GROUP BY image_category"""

@@ -52,3 +52,34 @@ def work_dir(spark: SparkSession, name: str) -> str:
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Python code that runs inside tasks (the detector, file writers) imports
+    the package on executors; the package is zipped once and distributed
+    with the application, as ``--py-files`` would do at submit time.
+    """
+    import importlib.util
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="chanlake-pkg-")
+    archive = os.path.join(folder, "chanlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, filenames in os.walk(pkg_dir):
+            for fn in filenames:
+                if fn.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, fn)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+    assert importlib.util.find_spec("chanlake") is not None
