@@ -76,7 +76,7 @@ def detect_objects(images: DataFrame, detector_factory: Callable[[], object] = m
                     continue
                 paths.append(path)
                 boxes.append([{"class_name": c, "confidence": float(s)} for c, s in found])
-            yield pd.DataFrame({"image_path": paths, "boxes": boxes})
+            yield pd.DataFrame({"image_path": pd.Series(paths, dtype=object), "boxes": pd.Series(boxes, dtype=object)})
 
     ship_package(images.sparkSession)
     return images.select("path", "content").mapInPandas(run, DETECTION_SCHEMA)
