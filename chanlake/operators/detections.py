@@ -167,3 +167,15 @@ def visual_content_by_channel(runs: DataFrame) -> DataFrame:
         .groupBy("channel_name", "image_category")
         .agg(F.count(F.lit(1)).alias("images"))
     )
+
+
+def detection_categories_by_model(runs: DataFrame) -> DataFrame:
+    """Successful runs per detector model version and image category.
+
+    Images are re-run after a model change, so comparing category shares
+    across versions shows how the change moved the categories.
+    """
+    ok = successful_runs(runs)
+    return ok.groupBy("model_version", D.image_category("boxes").alias("image_category")).agg(
+        F.count(F.lit(1)).alias("runs"), F.count_distinct("norm_path").alias("images")
+    )

@@ -92,7 +92,16 @@ def batch_search_requests(requests: DataFrame, raw: DataFrame, limit: int = SEAR
     req = requests.where((F.col("endpoint") == "/api/search/messages") & F.col("keyword").isNotNull()).select(
         "request_id", "keyword"
     )
-    keywords = req.select("keyword").distinct().withColumn("pattern", F.lower(keyword_like_pattern("keyword")))
+    # Keywords without a wildcard are plain substring tests, which need no
+    # pattern compilation; only wildcard keywords are matched with LIKE.
+    inner = F.regexp_replace("keyword", r"(\\[%_\\])|\\", "$1")
+    wild = F.regexp_replace(inner, r"\\.", "").rlike("[%_]")
+    keywords = (
+        req.select("keyword")
+        .distinct()
+        .withColumn("pattern", F.lower(keyword_like_pattern("keyword")))
+        .withColumn("literal", F.when(~wild, F.lower(F.regexp_replace(inner, r"\\(.)", "$1"))))
+    )
     texts = raw.where(F.col("message_text").isNotNull()).select(
         "channel_name",
         "message_id",
@@ -104,7 +113,8 @@ def batch_search_requests(requests: DataFrame, raw: DataFrame, limit: int = SEAR
     matches = None
     for g in range(groups):
         part = keywords if groups == 1 else keywords.where(F.pmod(F.xxhash64("keyword"), F.lit(groups)) == g)
-        m = texts.join(F.broadcast(part), F.expr("ltext LIKE pattern"), "inner").select(
+        cond = F.expr("CASE WHEN literal IS NOT NULL THEN contains(ltext, literal) ELSE ltext LIKE pattern END")
+        m = texts.join(F.broadcast(part), cond, "inner").select(
             "keyword", "channel_name", "message_id", "post_time"
         )
         matches = m if matches is None else matches.unionByName(m)

@@ -154,6 +154,10 @@ def detection_class_counts(spark: SparkSession, root: str) -> DataFrame:
     return detections.detection_class_counts(_runs(spark, root))
 
 
+def detection_categories_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return detections.detection_categories_by_model(_runs(spark, root))
+
+
 def visual_content_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return detections.visual_content_by_channel(_runs(spark, root))
 

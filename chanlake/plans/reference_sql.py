@@ -469,3 +469,12 @@ SELECT token, count(*) AS count FROM toks WHERE length(token) >= 4 GROUP BY toke
 STREAM_VISUAL_CONTENT_STATS_SQL = f"""
 WITH {_DETECTION_CTES}
 SELECT image_category, count(*) AS images FROM det GROUP BY image_category"""
+
+DETECTION_CATEGORIES_BY_MODEL_SQL = """
+SELECT model_version,
+       CASE WHEN list_contains(cn, 'person') AND list_contains(cn, 'bottle') THEN 'promotional'
+            WHEN (list_contains(cn, 'bottle') OR list_contains(cn, 'cup')) AND NOT list_contains(cn, 'person') THEN 'product_display'
+            ELSE 'other' END AS image_category,
+       count(*) AS runs, count(DISTINCT replace(image_path, '\\', '/')) AS images
+FROM (SELECT *, [b.class_name FOR b IN coalesce(boxes, [])] AS cn FROM detector_runs WHERE error IS NULL)
+GROUP BY 1, 2"""

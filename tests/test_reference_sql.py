@@ -30,6 +30,7 @@ CASES = {
     "latest_detection_per_image": (jobs.latest_detection_per_image, R.LATEST_DETECTION_PER_IMAGE_SQL),
     "category_changes_between_runs": (jobs.category_changes_between_runs, R.CATEGORY_CHANGES_BETWEEN_RUNS_SQL),
     "detection_class_counts": (jobs.detection_class_counts, R.DETECTION_CLASS_COUNTS_SQL),
+    "detection_categories_by_model": (jobs.detection_categories_by_model, R.DETECTION_CATEGORIES_BY_MODEL_SQL),
     "visual_content_by_channel": (jobs.visual_content_by_channel, R.VISUAL_CONTENT_BY_CHANNEL_SQL),
     "channel_daily_engagement": (jobs.channel_daily_engagement, R.CHANNEL_DAILY_ENGAGEMENT_SQL),
     "weekday_activity": (jobs.weekday_activity, R.WEEKDAY_ACTIVITY_SQL),
