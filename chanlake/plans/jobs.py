@@ -49,6 +49,18 @@ def _staged(spark: SparkSession, root: str) -> DataFrame:
     return messages.staged_from_lake(_lake(spark, root))
 
 
+def _staged_once(spark: SparkSession, root: str) -> DataFrame:
+    """Staged messages without text, stored once for jobs that read them several times.
+
+    Dimensions and facts built from one staged set would each repeat the
+    deduplication shuffle (their column sets differ, so Spark cannot reuse
+    it); a reliable checkpoint in the shared checkpoint folder runs it once.
+    """
+    work_dir(spark, "staged")
+    stg = _staged(spark, root).drop("message_text")
+    return stg.checkpoint(eager=True)
+
+
 def _runs(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     return read_table(spark, root, "detector_runs")
@@ -95,7 +107,7 @@ def fct_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
-    stg = _staged(spark, root)
+    stg = _staged_once(spark, root)
     return warehouse.star_join(warehouse.fct_messages(stg), warehouse.dim_channels(stg), warehouse.dim_dates(stg))
 
 
@@ -114,7 +126,7 @@ def channel_activity(spark: SparkSession, root: str, channel: str = DEFAULT_CHAN
 
 
 def channel_activity_all(spark: SparkSession, root: str) -> DataFrame:
-    stg = _staged(spark, root)
+    stg = _staged_once(spark, root)
     return reports.channel_activity_all(warehouse.fct_messages(stg), warehouse.dim_channels(stg), warehouse.dim_dates(stg))
 
 
@@ -253,7 +265,7 @@ def check_detection_message_id_unique(spark: SparkSession, root: str) -> DataFra
 
 
 def quality_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    stg = _staged(spark, root)
+    stg = _staged_once(spark, root)
     return quality.quality_report(
         stg,
         warehouse.dim_channels(stg),

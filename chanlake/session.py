@@ -44,6 +44,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     recorded as the checkpoint folder; on a cluster the setting is required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if base and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         master = spark.sparkContext.master
         if not master.startswith("local"):
