@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.llm import fingerprints, mixing, secret_scan, sentence_pieces, sharding, vectors, warc
+from chanlake.llm import fingerprints, jaccard, mixing, secret_scan, sentence_pieces, sharding, vectors, warc
 from chanlake.llm.common import stored
 from chanlake.session import work_dir
 from chanlake.sources.tables import read_table
@@ -132,3 +132,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("type").alias("record_type"),
         page(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def near_copy_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number of shingles and component of near copies of each document."""
+    return jaccard.near_copies(read_table(spark, root, "documents"))
