@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.llm import fingerprints, jaccard, mixing, secret_scan, sentence_pieces, sharding, vectors, warc
+from chanlake.llm import fingerprints, jaccard, mixing, repeats, secret_scan, sentence_pieces, sharding, vectors, warc
 from chanlake.llm.common import stored
 from chanlake.session import work_dir
 from chanlake.sources.tables import read_table
@@ -137,3 +137,16 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_documents(spark: SparkSession, root: str) -> DataFrame:
     """Number of shingles and component of near copies of each document."""
     return jaccard.near_copies(read_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each document that passages repeated elsewhere cover, and a digest of the rest."""
+    cut = repeats.remove_repeats(read_table(spark, root, "documents"))
+    lengths = F.transform("removed", lambda s: s["last"] - s["first"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
