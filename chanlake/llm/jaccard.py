@@ -33,7 +33,7 @@ LEAST_CELLS = 4096  # for sets under 256 shingles, so that few share a cell
 PARITY_BITS = 2048
 COMMON_SHINGLES = 1_000_000  # most shingles that can count as common
 COUNTED_AT_ONCE = 4_000_000
-QUICK_ROUNDS = 3
+QUICK_ROUNDS = 2
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -183,8 +183,8 @@ def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted, "name", "left_semi").dropDuplicates(["name"])
 
 
-def linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a, b``) of sets that link: first by parity bits, then exactly."""
+def close_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (``a, b``) that sizes and parity bits allow to link."""
     for side in ("a", "b"):
         named = sketches.select(F.col("name").alias(side), F.col("size").alias(f"size_{side}"), F.col("bits").alias(f"bits_{side}"))
         pairs = pairs.join(named, side)
@@ -192,23 +192,40 @@ def linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
         F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
     )
     least, most = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    close = (100 * least >= LEAST_PERCENT * most) & (
+    allowed = (100 * least >= LEAST_PERCENT * most) & (
         apart * (100 + LEAST_PERCENT) <= (F.col("size_a") + F.col("size_b")) * (100 - LEAST_PERCENT)
     )
-    pairs = pairs.where(close).select("a", "b")
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("name").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    return pairs.where(allowed).select("a", "b")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * both >= LEAST_PERCENT * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    return with_python(pairs).select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
+class ExactCheck:
+    """Compares whole sets, reading from the texts those that it has not read before."""
+
+    def __init__(self, docs: DataFrame):
+        self.docs = docs
+        self.sets: DataFrame | None = None
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (``a, b``) that link."""
+        pairs = stored(pairs, "set-pairs")
+        names = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+        new = stored(names if self.sets is None else names.join(self.sets, "name", "left_anti"), "set-names")
+        if self.sets is None or not new.isEmpty():
+            read = stored(sets_of(self.docs, new), "sets")
+            self.sets = read if self.sets is None else self.sets.unionByName(read)
+        for side in ("a", "b"):
+            pairs = pairs.join(self.sets.select(F.col("name").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                good = []
+                for x, y in zip(batch.column(2), batch.column(3)):
+                    x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    good.append(100 * both >= LEAST_PERCENT * (len(x) + len(y) - both))
+                yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+        return with_python(pairs).select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
 
 
 def _grouped(met: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -219,22 +236,23 @@ def _grouped(met: DataFrame, links: DataFrame | None) -> DataFrame:
     return met.join(parts, "name", "left").select("key", "name", F.coalesce("component", "name").alias("part"))
 
 
-def link_sets(met: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+def link_sets(docs: DataFrame, met: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links that connect all sets which a chain of linked sets connects.
 
-    In quick rounds each set tries one set that it meets and is not yet
-    connected with; these connect large groups of near copies without
-    comparing all their pairs. A last round compares every remaining pair that
-    meets and is not connected, so no link between components is missed.
+    In quick rounds one set of each key stands for the others, and each set
+    tries one of those that may link with it; this connects large groups of
+    near copies without comparing all their pairs. The last round compares
+    every pair that meets and is not connected yet, so no link between
+    components is missed.
     """
-    links = None
+    check, links = ExactCheck(docs), None
     for number in range(QUICK_ROUNDS):
         grouped = _grouped(met, links)
         draw = F.struct(F.xxhash64(F.lit(number), "name").alias("draw"), "name", "part")
         chosen = grouped.groupBy("key").agg(F.min(draw).alias("one"))
         tries = grouped.join(chosen, "key").where(F.col("part") != F.col("one.part"))
-        tries = tries.groupBy(F.col("name").alias("a")).agg(F.min("one").alias("one")).select("a", F.col("one.name").alias("b"))
-        new = linked(tries, sketches, sets)
+        close = close_pairs(tries.select(F.col("name").alias("a"), F.col("one.name").alias("b")).distinct(), sketches)
+        new = check.links(close.groupBy("a").agg(F.min("b").alias("b")))
         links = stored(new if links is None else links.unionByName(new), "set-links")
     grouped = stored(_grouped(met, links), "set-meetings")
     main = grouped.groupBy("key").agg(F.min("part").alias("main"), F.max("part").alias("last")).where("main <> last")
@@ -242,7 +260,7 @@ def link_sets(met: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame
     outside = open_keys.where(F.col("part") != F.col("main")).select("key", F.col("name").alias("a"), F.col("part").alias("part_a"))
     rest = outside.join(open_keys.select("key", F.col("name").alias("b"), "part"), "key").where("part_a <> part")
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return stored(links.unionByName(linked(rest, sketches, sets)), "set-links")
+    return stored(links.unionByName(check.links(close_pairs(rest, sketches))), "set-links")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -258,8 +276,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     met = stored(meetings(docs, common), "set-meetings")
     names = met.select("name").distinct()
     sketches = stored(sets.join(names, "name", "left_semi").dropDuplicates(["name"]).select("name", "size", "bits"), "sketches")
-    members = stored(sets_of(docs, names), "met-sets")
-    parts = connected_components(link_sets(met, sketches, members))
+    parts = connected_components(link_sets(docs, met, sketches))
     named = sets.select("doc_id", "size", "name").join(parts.withColumnRenamed("node", "name"), "name", "left")
     named = named.withColumn("part", F.coalesce("component", "name"))
     least = named.where("size > 0").groupBy("part").agg(F.min("doc_id").alias("least"))
