@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.llm import fingerprints, jaccard, mixing, repeats, secret_scan, sentence_pieces, sharding, vectors, warc
+from chanlake.llm import fingerprints, jaccard, mixing, quality, repeats, secret_scan, sentence_pieces, sharding, vectors, warc
 from chanlake.llm.common import stored
 from chanlake.session import work_dir
 from chanlake.sources.tables import read_table
@@ -150,3 +150,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Perplexity of each document under a model of trusted text, and whether it is kept."""
+    return quality.classify(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
