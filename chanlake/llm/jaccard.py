@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -30,7 +30,7 @@ from chanlake.llm.words import shingle_sets
 LEAST_PERCENT = 75
 BAND = 4  # a band holds sizes from a power of BAND to the next
 LEAST_CELLS = 4096  # for sets under 256 shingles, so that few share a cell
-PARITY_BITS = 2048
+LEAST_BITS = 1024  # parity bits of a small set; larger ones have as many as their band's largest size
 COMMON_SHINGLES = 1_000_000  # most shingles that can count as common
 COUNTED_AT_ONCE = 4_000_000
 QUICK_ROUNDS = 2
@@ -47,10 +47,18 @@ def most_different(size: int, other: int) -> int:
     return (size + other) * (100 - LEAST_PERCENT) // (100 + LEAST_PERCENT)
 
 
+def band_of(size: int) -> int:
+    band = 0
+    while BAND ** (band + 1) <= size:
+        band += 1
+    return band
+
+
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
-    """PARITY_BITS bits, each the parity of the number of shingles that fall on it."""
-    bits = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+    """Bits that each hold the parity of the number of shingles that fall on them."""
+    bits = max(LEAST_BITS, BAND ** (band_of(len(shingles)) + 1))
+    counts = np.bincount((shingles >> np.uint64(24)).astype(np.int64) % bits, minlength=bits) & 1
+    return np.packbits(counts.astype(np.uint8)).view(np.int64)
 
 
 def cell_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -60,10 +68,7 @@ def cell_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     share, so a passage of many documents brings few of them together.
     """
     size = len(shingles)
-    band = 0
-    while BAND ** (band + 1) <= size:
-        band += 1
-    keys = []
+    band, keys = band_of(size), []
     # Linked sets of two bands meet in the band of the larger one.
     bands = [band] + [band + 1] * (100 * size >= LEAST_PERCENT * BAND ** (band + 1))
     if len(common):
@@ -188,8 +193,19 @@ def close_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         named = sketches.select(F.col("name").alias(side), F.col("size").alias(f"size_{side}"), F.col("bits").alias(f"bits_{side}"))
         pairs = pairs.join(named, side)
+    words = F.least(F.size("bits_a"), F.size("bits_b"))
+
+    def folded(bits: str) -> Column:
+        """A longer sketch, cut to the length of the shorter one; parities of shared places add up."""
+        places = F.sequence(F.lit(0), words - 1)
+        parts = lambda i: F.sequence(i, F.size(bits) - 1, words)
+        fold = lambda i: F.aggregate(parts(i), F.lit(0).cast("long"), lambda x, at: x.bitwiseXOR(F.get(bits, at)))
+        return F.when(F.size(bits) == words, F.col(bits)).otherwise(F.transform(places, fold))
+
     apart = F.aggregate(
-        F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
+        F.zip_with(folded("bits_a"), folded("bits_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0),
+        lambda total, n: total + n,
     )
     least, most = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     allowed = (100 * least >= LEAST_PERCENT * most) & (
