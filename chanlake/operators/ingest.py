@@ -63,7 +63,9 @@ def active_channels(tracked: DataFrame) -> DataFrame:
 
 
 def _latest_fetch_order():
-    return [F.col("fetched_at").desc_nulls_last(), F.col("views").desc_nulls_last()]
+    """Latest fetch first; the other columns decide between fetches at one time."""
+    columns = ["fetched_at", "views", "forwards", "date", "has_photo", "message", "channel_title", "channel_username"]
+    return [F.col(c).desc_nulls_last() for c in columns]
 
 
 def collect_channel_posts(fetched: DataFrame, tracked: DataFrame, limit: int = POSTS_PER_CHANNEL) -> DataFrame:
@@ -122,7 +124,7 @@ NO_CHANNEL, NO_ID, BAD_DATE, NO_DATE, NEGATIVE_VIEWS = "no_channel", "no_id", "b
 def quarantine_reason(df: DataFrame) -> F.Column:
     """The first rule a landed record fails, or null when it passes all."""
     return (
-        F.when(F.col("channel_name").isNull() | (F.trim(F.col("channel_name")) == ""), F.lit(NO_CHANNEL))
+        F.when(F.col("channel_name").isNull() | F.col("channel_name").rlike(r"^\s*$"), F.lit(NO_CHANNEL))
         .when(F.col("message_id").isNull(), F.lit(NO_ID))
         .when(is_unreadable_date("message_date"), F.lit(BAD_DATE))
         .when(F.col("message_date").isNull(), F.lit(NO_DATE))

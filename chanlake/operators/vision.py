@@ -9,7 +9,6 @@ row; an image with no objects gives a row with no boxes.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable, Iterator
 
@@ -25,43 +24,17 @@ log = logging.getLogger(__name__)
 
 DETECTION_SCHEMA = "image_path string, boxes array<struct<class_name:string,confidence:double>>"
 
-# Rows per Arrow batch sent to the detector; images are bytes, so keep batches small.
-IMAGE_BATCH_ROWS = 256
-
 
 class UnreadableImage(ValueError):
     """Raised by a detector for bytes that are not a decodable image."""
 
 
-class MarkerDetector:
-    """A stand-in detector for pipelines without a model.
-
-    It accepts bytes framed by the JPEG start and end markers and raises
-    :class:`UnreadableImage` otherwise (zero-byte or truncated files). Its
-    boxes are a deterministic function of the bytes, drawn from a few
-    everyday classes, so downstream categorization has varied input. Swap
-    in a real model through the detector factory.
-    """
-
-    CLASSES = ("person", "bottle", "cup", "book", "chair")
-
-    def detect(self, data: bytes) -> list[tuple[str, float]]:
-        if not data or len(data) < 4 or data[:2] != b"\xff\xd8" or data[-2:] != b"\xff\xd9":
-            raise UnreadableImage("not a complete JPEG stream")
-        digest = hashlib.blake2b(data, digest_size=16).digest()
-        n = digest[0] % 4
-        boxes = [(self.CLASSES[digest[1 + i] % len(self.CLASSES)], (digest[6 + i] + 1) / 256.0) for i in range(n)]
-        return sorted(boxes, key=lambda b: -b[1])
-
-
-def marker_detector_factory() -> MarkerDetector:
-    return MarkerDetector()
-
-
-def detect_objects(images: DataFrame, detector_factory: Callable[[], object] = marker_detector_factory) -> DataFrame:
+def detect_objects(images: DataFrame, detector_factory: Callable[[], object]) -> DataFrame:
     """One row of boxes per readable image: (image_path, boxes).
 
     ``images`` has ``path`` and ``content`` columns (a binary file listing).
+    Images for which the detector raises :class:`UnreadableImage` give no row;
+    any other error fails the job.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,7 +44,7 @@ def detect_objects(images: DataFrame, detector_factory: Callable[[], object] = m
             for path, content in zip(batch["path"], batch["content"]):
                 try:
                     found = detector.detect(bytes(content) if content is not None else b"")
-                except Exception as exc:
+                except UnreadableImage as exc:
                     log.warning("image %s skipped: %s", path, exc)
                     continue
                 paths.append(path)
@@ -101,6 +74,6 @@ def classified_detections(detected: DataFrame) -> DataFrame:
     )
 
 
-def enrich_images(image_store: DataFrame, detector_factory: Callable[[], object] = marker_detector_factory) -> DataFrame:
+def enrich_images(image_store: DataFrame, detector_factory: Callable[[], object]) -> DataFrame:
     """Detect and classify every stored .jpg image: one raw detection row per readable image."""
     return classified_detections(detect_objects(stored_jpegs(image_store), detector_factory))

@@ -414,18 +414,6 @@ def stream_visual_content_stats(spark: SparkSession, root: str) -> DataFrame:
 # -- detection and end-to-end runs ----------------------------------------------------
 
 
-def detect_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Detector output for every stored .jpg image (stand-in detector, see :mod:`vision`)."""
-    prepare(spark)
-    return vision.detect_objects(vision.stored_jpegs(read_table(spark, root, "image_store")))
-
-
-def enrich_images(spark: SparkSession, root: str) -> DataFrame:
-    """Classified raw detection rows for every readable stored .jpg image."""
-    prepare(spark)
-    return vision.enrich_images(read_table(spark, root, "image_store"))
-
-
 def build_warehouse(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Build the marts into a fresh folder under the checkpoint folder and return the checks."""
     target = work_dir(spark, "warehouse")

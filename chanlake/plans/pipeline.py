@@ -86,37 +86,40 @@ def daily_refresh(
     detector_runs: DataFrame,
     run_dir: str,
     as_of: dt.date,
-    detector_factory: Callable[[], object] = vision.marker_detector_factory,
+    detector_factory: Callable[[], object] | None = None,
 ) -> DataFrame:
     """The scheduled run: load landing files, enrich new images, rebuild marts, check.
 
     Each step writes into ``run_dir`` and is skipped when a previous attempt
     of the same run already finished it, so a run that failed midway is
-    rerun from where it stopped.
+    rerun from where it stopped. Without a detector, only recorded detector
+    runs count.
     """
     prepare(spark)
     run_dir = run_dir.rstrip("/")
-    lake.log_bad_files(lake.lake_file_report(lake_files))
+    lake.store_bad_files(lake.lake_file_report(lake_files), f"{run_dir}/bad_files")
     # 1. raw messages: landed lake rows, plus new records from landing files
     existing = loading.existing_from_lake(lake_posts)
     raw_new = loading.merge_new_records(existing, lake.lake_records(lake_files)).select(*loading.RAW_COLUMNS)
     raw = _stored(spark, raw_new, f"{run_dir}/raw_messages")
     raw = raw.withColumnRenamed("source_file", "lake_file").withColumnRenamed("source_pos", "file_pos")
     # 2. detections: latest successful run per image, plus new images run through the detector
-    known = detections.raw_detections(detector_runs)
-    # an image is identified by its channel folder and file name, whatever the root
-    done = detector_runs.where(F.col("error").isNull()).select(
-        parent_segment(forward_slashes("image_path")).alias("ch"), last_segment(forward_slashes("image_path")).alias("fn")
-    )
-    jpgs = vision.stored_jpegs(image_store)
-    fresh_images = (
-        jpgs.withColumn("ch", parent_segment("path"))
-        .withColumn("fn", last_segment("path"))
-        .join(done, ["ch", "fn"], "left_anti")
-        .drop("ch", "fn")
-    )
-    fresh = vision.enrich_images(fresh_images, detector_factory)
-    dets = _stored(spark, known.unionByName(fresh), f"{run_dir}/raw_detections")
+    dets = detections.raw_detections(detector_runs)
+    if detector_factory:
+        # an image is identified by its channel folder and file name, whatever the root
+        done = detector_runs.where(F.col("error").isNull()).select(
+            parent_segment(forward_slashes("image_path")).alias("ch"), last_segment(forward_slashes("image_path")).alias("fn")
+        )
+        jpgs = vision.stored_jpegs(image_store)
+        fresh_images = (
+            jpgs.withColumn("ch", parent_segment("path"))
+            .withColumn("fn", last_segment("path"))
+            .join(done, ["ch", "fn"], "left_anti")
+            .drop("ch", "fn")
+        )
+        fresh = vision.enrich_images(fresh_images, detector_factory)
+        dets = dets.unionByName(fresh)
+    dets = _stored(spark, dets, f"{run_dir}/raw_detections")
     write_detections_csv(dets, f"{run_dir}/raw_detections_csv")
     # 3. marts and checks
     report = build_warehouse(spark, raw, dets, f"{run_dir}/marts", as_of)

@@ -134,3 +134,19 @@ def test_resume_merge_is_batch_independent(spark, tmp_path):
     # a rerun after completion merges nothing new
     load.run(files, batches=2)
     assert spark_rows(load.rows()) == one_run
+
+
+def test_values_of_another_json_type_and_surplus_text(spark):
+    # Made-up files, some damaged on purpose.
+    contents = {
+        "a/ok.json": '[{"message_id": 1, "channel_name": 5, "views": "12", "has_media": true}]',
+        "a/text.json": '["{\\"message_id\\": 1}"]',
+        "a/surplus.json": '{"message_id": 2}] trailing junk',
+        "a/two.json": '{"message_id": 2} {"message_id": 3}',
+        "a/one.json": ' {"message_id": 4, "message_text": "x"} ',
+    }
+    files = spark.createDataFrame([(p, 1, c) for p, c in contents.items()], "path string, size long, content string")
+    got = {r["source_file"]: (r["message_id"], r["channel_name"], r["views"], r["has_media"]) for r in lake.lake_records(files).collect()}
+    assert got == {"a/ok.json": (1, None, None, True), "a/one.json": (4, None, None, None)}
+    status = {r["path"]: r["status"] for r in lake.lake_file_report(files).collect()}
+    assert status["a/text.json"] == "empty" and status["a/surplus.json"] == status["a/two.json"] == "invalid"

@@ -124,7 +124,7 @@ class _FailingOn:
 
     def detect(self, data):
         if data == b"bad":
-            raise ValueError("cannot decode")
+            raise vision.UnreadableImage("cannot decode")
         if data == b"empty":
             return []
         return [("bottle", 0.75), ("person", 0.5)]
@@ -150,16 +150,6 @@ def test_detector_drops_only_failed_images(spark):
     )
 
 
-def test_marker_detector_on_image_store(spark):
-    root = data_dir("sf0.001")
-    store = spark.read.parquet(f"{root}/image_store.parquet")
-    jpgs = store.where("path LIKE '%.jpg'")
-    readable = jpgs.where("length >= 4").count()
-    got = jobs.enrich_images(spark, root)
-    assert 0 < got.count() <= readable
-    assert got.where("length(message_id) = 0").count() == 0
-
-
 def test_write_message_lake_round_trip(spark, tmp_path):
     root = data_dir("sf0.001")
     posts = jobs.collect_channel_posts(spark, root)
