@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -49,7 +50,7 @@ class MarkedWords:
             return []
         words = MARKED_WORD.findall(MARKER + text.replace(" ", MARKER))
         table = self.table
-        new = {w for w in words if w not in table}
+        new = set(words).difference(table)
         if new:
             if len(table) > TABLE_ROWS:
                 table.clear()
@@ -59,10 +60,7 @@ class MarkedWords:
             table.update(zip(new, self.model.encode([w[1:] for w in new], num_threads=1)))
             if MARKER in table:
                 table[MARKER] = self.single
-        ids: list[int] = []
-        for w in words:
-            ids += table[w]
-        return ids
+        return list(chain.from_iterable(map(table.__getitem__, words)))
 
 
 def _ship_model(df: DataFrame, model_file: str) -> str:
