@@ -25,7 +25,6 @@ from chanlake.operators import (
     reports,
     sketches,
     tokens,
-    vision,
     warehouse,
 )
 from chanlake.plans import pipeline
