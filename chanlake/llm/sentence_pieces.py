@@ -13,7 +13,9 @@ import re
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
@@ -63,6 +65,13 @@ class MarkedWords:
         return list(chain.from_iterable(map(table.__getitem__, words)))
 
 
+def id_lists(column: pa.Array) -> Iterator[list[int]]:
+    """The lists of a column of ids, through one array, which is far faster than value by value (null: empty)."""
+    values = np.asarray(column.flatten())
+    ends = np.cumsum(np.asarray(pc.fill_null(column.value_lengths(), 0)))
+    return (part.tolist() for part in np.split(values, ends[:-1]))
+
+
 def _ship_model(df: DataFrame, model_file: str) -> str:
     with_python(df).sparkSession.sparkContext.addFile(model_file)
     return os.path.basename(model_file)
@@ -96,7 +105,7 @@ def decode(tokens: DataFrame, model_file: str) -> DataFrame:
             model = model or load_model(name)
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
-                texts = [model.decode(ids) if ids else "" for ids in part.column(1).to_pylist()]
+                texts = [model.decode(ids) if ids else "" for ids in id_lists(part.column(1))]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
