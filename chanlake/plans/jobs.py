@@ -422,8 +422,16 @@ def build_warehouse(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_
     return pipeline.build_warehouse(spark, raw, dets, target, as_of)
 
 
-def daily_refresh(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """One scheduled run into a fresh run folder; returns the checks of the rebuilt marts."""
+def daily_refresh(
+    spark: SparkSession, root: str, as_of: dt.date | None = None, run_dir: str | None = None
+) -> DataFrame:
+    """One scheduled run; returns the checks of the rebuilt marts.
+
+    Messages are checked against ``as_of``, by default today in UTC. Give a
+    run that may have to be resumed its own ``run_dir``: called again with
+    it, the job continues after the last finished step. Without one, each
+    call starts a new run.
+    """
     prepare(spark)
     return pipeline.daily_refresh(
         spark,
@@ -431,8 +439,8 @@ def daily_refresh(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF
         read_table(spark, root, "lake_posts"),
         read_table(spark, root, "image_store"),
         read_table(spark, root, "detector_runs"),
-        work_dir(spark, "daily-refresh"),
-        as_of,
+        run_dir or work_dir(spark, "daily-refresh"),
+        as_of or dt.datetime.now(dt.timezone.utc).date(),
     )
 
 

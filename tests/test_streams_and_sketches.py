@@ -8,9 +8,10 @@ import math
 import os
 
 import duckdb
+import pytest
 
 from chanlake.operators import vision
-from chanlake.plans import jobs
+from chanlake.plans import jobs, pipeline
 from chanlake.plans import reference_sql as R
 from chanlake.sources.files import write_message_lake
 from chanlake.streaming import jobs as S
@@ -54,6 +55,32 @@ def test_stream_activity_matches_batch_across_restarts(spark, tmp_path):
     assert_same_rows(spark_rows(out), want)
 
 
+def test_streams_read_tables_stored_as_many_files(spark, tmp_path):
+    root, many, none = data_dir("sf0.001"), str(tmp_path / "many"), str(tmp_path / "none")
+    posts = spark.read.parquet(f"{root}/lake_posts.parquet")
+    posts.repartition(5).write.parquet(f"{many}/lake_posts.parquet")
+    posts.limit(0).write.parquet(f"{none}/lake_posts.parquet")
+    want = duck_rows(duck_for(root), R.STREAM_CHANNEL_ACTIVITY_SQL)
+    assert_same_rows(spark_rows(S.stream_channel_activity(spark, many)), want)
+    assert S.stream_channel_activity(spark, none).collect() == []
+
+
+def test_daily_refresh_resumes_after_a_failure(spark, tmp_path, monkeypatch):
+    root, run_dir = data_dir("sf0.001"), str(tmp_path / "run")
+    whole = jobs.daily_refresh(spark, root).collect()
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the marts")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(pipeline, "build_warehouse", stop)
+        with pytest.raises(RuntimeError):
+            jobs.daily_refresh(spark, root, run_dir=run_dir)
+    stored = sorted(os.listdir(f"{run_dir}/raw_messages"))
+    assert sorted(jobs.daily_refresh(spark, root, run_dir=run_dir).collect()) == sorted(whole)
+    assert sorted(os.listdir(f"{run_dir}/raw_messages")) == stored
+
+
 def test_stream_raw_messages_keeps_first_arrival(spark):
     root = data_dir("sf0.01")
     got = S.stream_raw_messages(spark, root)
