@@ -29,7 +29,7 @@ from chanlake.llm.words import shingle_sets
 # difference is then at most a seventh of the sum of their sizes.
 LEAST_PERCENT = 75
 BAND = 4  # a band holds sizes from a power of BAND to the next
-LEAST_CELLS = 4096  # for sets under 256 shingles, so that few share a cell
+LEAST_CELLS = 4096  # a power of two, as BAND is; more than small sets need, so that few shingles share a cell
 LEAST_BITS = 1024  # parity bits of a small set; larger ones have as many as their band's largest size
 COMMON_SHINGLES = 1_000_000  # most shingles that can count as common
 COUNTED_AT_ONCE = 4_000_000
@@ -62,7 +62,7 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
 
 
 def cell_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Join keys of a set: enough cells to meet every set that it may link with.
+    """Join keys of a set (ascending): enough cells to meet every set that it may link with.
 
     Cells made of common shingles alone come last in an order that all sets
     share, so a passage of many documents brings few of them together.
@@ -81,19 +81,24 @@ def cell_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
         different = most_different(size, largest)
         if not different:
             continue  # linked sets are equal, and have the same name
-        cells = max(BAND ** (number + 1), LEAST_CELLS if size < 256 else 0)
-        cell = (shingles % np.uint64(cells)).astype(np.int64)
-        order = np.argsort(cell)
-        cuts = np.flatnonzero(np.diff(cell[order], prepend=-1))
-        value = np.bitwise_xor.reduceat(shingles[order], cuts)
-        rare = ~np.logical_and.reduceat(frequent[order], cuts)
-        key = mix64(value + cell[order][cuts].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number))
+        # The leading bits of a shingle choose its cell, so ascending shingles lie cell by cell.
+        cells = max(BAND ** (number + 1), LEAST_CELLS)
+        cell = shingles >> np.uint64(65 - cells.bit_length())
+        cuts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+        value = np.bitwise_xor.reduceat(shingles, cuts)
+        rare = ~np.logical_and.reduceat(frequent, cuts)
+        key = mix64(value + cell[cuts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number))
         ranks = key >> np.uint64(1) | (~rare).astype(np.uint64) << np.uint64(63)
         some = min(different + 1, len(key))
         keys.append(key[np.argpartition(ranks, some - 1)[:some]])
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``doc_id, text``; null doc_ids become the smallest number."""
+    return docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text")
+
+
 def describe(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Per document, the size, name and parity bits of its set; and the common shingles.
 
@@ -131,8 +136,7 @@ def describe(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
             yield counts(seen)
 
     names = ["doc_id", "size", "name", "bits"]
-    rows = with_python(docs).select("doc_id", "text").withColumn("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))))
-    found = stored(rows.mapInArrow(run, "doc_id long, size long, name long, bits array<long>"), "shingle-sets")
+    found = stored(with_python(_numbered(docs)).mapInArrow(run, "doc_id long, size long, name long, bits array<long>"), "shingle-sets")
     sets = found.where("bits is not null")
     total = sets.agg(F.sum("size")).head()[0] or 0
     often = found.where("bits is null").groupBy("name").agg(F.sum("size").alias("times"))
@@ -163,28 +167,28 @@ def meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return rows.where("least <> most").select("key", "name").distinct()
 
 
-def sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``name, shingles`` of the wanted sets, read from the texts.
+def sets_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``name, shingles`` of the wanted sets, each read from one text that has it.
 
-    A bitmap of fixed size tells tasks which sets may be wanted, so that few
-    others are shuffled.
+    A bitmap of fixed size tells tasks which documents those are, so that
+    few other texts are cut into shingles.
     """
     slots = 1 << 24
     marks = np.zeros(slots, bool)
-    hit = wanted.select(F.pmod("name", F.lit(slots)).cast("int").alias("slot")).distinct().toPandas()["slot"]
+    owners = sets.join(wanted, "name", "left_semi").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
+    hit = owners.select(F.pmod("doc_id", F.lit(slots)).cast("int").alias("slot")).distinct().toPandas()["slot"]
     marks[hit.to_numpy(np.int64)] = True
     packed = docs.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks, done = np.unpackbits(packed.value), set()
-        for batch in text_slices(batches):
-            named = [(set_id(s), s) for s in shingle_sets(batch.column(0))]
-            kept = {n: s.tobytes() for n, s in named if marks[n % slots] and n not in done}
-            done.update(kept)
+        marks = np.unpackbits(packed.value).astype(bool)
+        marked = (b.filter(pa.array(marks[np.asarray(b.column(0)) % slots])) for b in batches)
+        for batch in text_slices(marked):
+            kept = {set_id(s): s.tobytes() for s in shingle_sets(batch.column(1))}
             columns = [pa.array(list(kept), pa.int64()), pa.array(list(kept.values()), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["name", "shingles"])
 
-    rows = with_python(docs).select("text").mapInArrow(run, "name long, shingles binary")
+    rows = with_python(_numbered(docs)).mapInArrow(run, "name long, shingles binary")
     return rows.join(wanted, "name", "left_semi").dropDuplicates(["name"])
 
 
@@ -217,8 +221,9 @@ def close_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 class ExactCheck:
     """Compares whole sets, reading from the texts those that it has not read before."""
 
-    def __init__(self, docs: DataFrame):
+    def __init__(self, docs: DataFrame, described: DataFrame):
         self.docs = docs
+        self.described = described
         self.sets: DataFrame | None = None
 
     def links(self, pairs: DataFrame) -> DataFrame:
@@ -227,7 +232,7 @@ class ExactCheck:
         names = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
         new = stored(names if self.sets is None else names.join(self.sets, "name", "left_anti"), "set-names")
         if self.sets is None or not new.isEmpty():
-            read = stored(sets_of(self.docs, new), "sets")
+            read = stored(sets_of(self.docs, self.described, new), "sets")
             self.sets = read if self.sets is None else self.sets.unionByName(read)
         for side in ("a", "b"):
             pairs = pairs.join(self.sets.select(F.col("name").alias(side), F.col("shingles").alias(f"set_{side}")), side)
@@ -252,7 +257,7 @@ def _grouped(met: DataFrame, links: DataFrame | None) -> DataFrame:
     return met.join(parts, "name", "left").select("key", "name", F.coalesce("component", "name").alias("part"))
 
 
-def link_sets(docs: DataFrame, met: DataFrame, sketches: DataFrame) -> DataFrame:
+def link_sets(docs: DataFrame, sets: DataFrame, met: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links that connect all sets which a chain of linked sets connects.
 
     In quick rounds one set of each key stands for the others, and each set
@@ -261,7 +266,7 @@ def link_sets(docs: DataFrame, met: DataFrame, sketches: DataFrame) -> DataFrame
     every pair that meets and is not connected yet, so no link between
     components is missed.
     """
-    check, links = ExactCheck(docs), None
+    check, links = ExactCheck(docs, sets), None
     for number in range(QUICK_ROUNDS):
         grouped = _grouped(met, links)
         draw = F.struct(F.xxhash64(F.lit(number), "name").alias("draw"), "name", "part")
@@ -292,7 +297,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     met = stored(meetings(docs, common), "set-meetings")
     names = met.select("name").distinct()
     sketches = stored(sets.join(names, "name", "left_semi").dropDuplicates(["name"]).select("name", "size", "bits"), "sketches")
-    parts = connected_components(link_sets(docs, met, sketches))
+    parts = connected_components(link_sets(docs, sets, met, sketches))
     named = sets.select("doc_id", "size", "name").join(parts.withColumnRenamed("node", "name"), "name", "left")
     named = named.withColumn("part", F.coalesce("component", "name"))
     least = named.where("size > 0").groupBy("part").agg(F.min("doc_id").alias("least"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import re
 
-from chanlake.llm import quality, queries
+import numpy as np
+
+from chanlake.llm import jaccard, quality, queries
 from tests.llm.tables import DOCUMENT_SCHEMA, documents, prose, write
 
 
@@ -33,6 +35,15 @@ def test_near_copies_match_all_pairs(spark, tmp_path):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_linked_sets_of_any_size_share_a_key():
+    random = np.random.default_rng(5)
+    for size in [3, 5, 15, 63, 200, 250, 255, 256, 800, 1023, 4000]:
+        larger = np.unique(random.integers(0, 1 << 63, size * 100 // 75, dtype=np.uint64) * np.uint64(2))
+        smaller = np.sort(random.permutation(larger)[:size])
+        keys = [jaccard.cell_keys(s, larger[:0]) for s in (smaller, larger)]
+        assert len(larger) == size or len(np.intersect1d(*keys)), size
+
+
 def test_repeated_passages_match_all_strings(spark, tmp_path):
     docs = documents()
     shared = prose(7, 60)
