@@ -52,6 +52,28 @@ def pending_media(raw: DataFrame, image_store: DataFrame) -> DataFrame:
     return photos.join(stored, cond, "left_anti").select("channel_name", "message_id", "image_path")
 
 
+def pending_detections(image_store: DataFrame, runs: DataFrame) -> DataFrame:
+    """Stored '.jpg' images that no detector run has read successfully, with their failed runs.
+
+    Images and runs meet on channel folder and file name; the folders above
+    differ between machines.
+    """
+    key = lambda path: F.substring_index(path, "/", -2)
+    history = runs.groupBy(key(forward_slashes("image_path")).alias("image")).agg(
+        F.count("*").alias("runs"), F.count_if(F.col("error").isNull()).alias("read"), F.max("run_at").alias("last_failed_at")
+    )
+    images = image_store.where(F.col("path").endswith(".jpg")).select("path", "length", key(F.col("path")).alias("image"))
+    open_images = images.join(history, "image", "left").where("coalesce(read, 0) = 0")
+    return open_images.select(
+        "path",
+        parent_segment("path").alias("channel_name"),
+        F.regexp_replace(last_segment("path"), r"\.jpg$", "").alias("message_id"),
+        "length",
+        F.coalesce("runs", F.lit(0)).cast("bigint").alias("failed_runs"),
+        "last_failed_at",
+    )
+
+
 def orphan_images(raw: DataFrame, image_store: DataFrame) -> DataFrame:
     """Stored files (any extension) that belong to no raw message of their channel."""
     files = image_store.select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chanlake.functions.dates import parse_iso_timestamp
 from chanlake.operators import (
     audits,
+    channels,
     detections,
     ingest,
     loading,
@@ -318,6 +319,23 @@ def orphan_images(spark: SparkSession, root: str) -> DataFrame:
     return audits.orphan_images(_raw(spark, root), read_table(spark, root, "image_store"))
 
 
+def pending_detections(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return audits.pending_detections(read_table(spark, root, "image_store"), read_table(spark, root, "detector_runs"))
+
+
+def channel_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    return channels.channel_first_seen(read_table(spark, root, "tracked_channels"), _lake(spark, root))
+
+
+def channel_view_growth(spark: SparkSession, root: str) -> DataFrame:
+    return channels.channel_view_growth(_lake(spark, root))
+
+
+def cross_posted_texts(spark: SparkSession, root: str) -> DataFrame:
+    return channels.cross_posted_texts(_lake(spark, root))
+
+
 def shared_message_ids(spark: SparkSession, root: str) -> DataFrame:
     return audits.shared_message_ids(_staged(spark, root))
 
