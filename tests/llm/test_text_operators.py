@@ -73,3 +73,13 @@ def test_classifier_keeps_text_like_the_trusted(spark):
     kept = {r["doc_id"]: r["kept"] for r in quality.classify(docs, labels).collect()}
     assert sum(kept[i] for i in range(60)) >= 57 and not any(kept[100 + i] for i in range(10))
     assert all(kept[i] for i in range(200, 204))
+
+
+def test_rare_languages_keep_their_trusted_documents(spark):
+    rows = [(i, "en" if i < 2000 else "fr") for i in range(2040)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i, _ in rows], "doc_id long, quality int, toxic int")
+    found = quality.trusted_documents(docs, labels, most=100).collect()
+    assert len(found) == len(rows)
+    fitted = {lang: sum(r["fitted"] for r in found if r["lang"] == lang) for lang in ("en", "fr")}
+    assert 60 < fitted["en"] < 140 and 24 <= fitted["fr"] < 40
