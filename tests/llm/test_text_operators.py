@@ -83,3 +83,38 @@ def test_rare_languages_keep_their_trusted_documents(spark):
     assert len(found) == len(rows)
     fitted = {lang: sum(r["fitted"] for r in found if r["lang"] == lang) for lang in ("en", "fr")}
     assert 60 < fitted["en"] < 140 and 24 <= fitted["fr"] < 40
+
+
+def test_documents_are_scored_without_fetching_the_model(spark, monkeypatch):
+    monkeypatch.setattr(quality, "COPY_BYTES", 20_000)
+    rows = [(i, prose(i, 60), ["en", "fr", None][i % 3]) for i in range(90)]
+    rows += [(7, prose(7, 60), "fr"), (7, prose(8, 60), "fr"), (None, prose(9, 60), "en"), (500, "abc", "en"), (501, None, "en"), (502, prose(1, 9), "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = quality.fit(docs.where("doc_id < 60 and lang is not null")).persist()
+    tables = {"en": {}, "fr": {}}
+    for r in model.collect():
+        tables[r["lang"]].setdefault(r["size"], {})[r["gram"]] = r["value"]
+
+    def perplexity(text, lang):
+        data = re.sub(rb"[\t-\r]", b" ", (text or "").encode()).lower()
+        total = 0.0
+        for i in range(len(data) - 4):
+            for size in range(5, 0, -1):
+                gram = data[i + 5 - size : i + 5]
+                if (value := tables[lang][size].get(int.from_bytes(gram))) is not None:
+                    total += value
+                    break
+                total += tables[lang][-size].get(int.from_bytes(gram[:-1]), 0)
+            else:
+                total += np.log(1 / 256)
+        return float(np.exp(-total / (len(data) - 4))) if len(data) > 4 else None
+
+    def refuse(*_):
+        raise AssertionError("the model can be larger than the driver's memory")
+
+    monkeypatch.setattr(type(docs), "toArrow", refuse)
+    order = lambda found: sorted(found, key=lambda r: (str(r[:2]), r[2] or 0))
+    got = order(tuple(r) for r in quality.perplexities(docs, model).collect())
+    want = order((i, lang, perplexity(text, lang) if lang in tables else None) for i, text, lang in rows)
+    assert [r[:2] for r in got] == [r[:2] for r in want]
+    assert np.allclose([r[2] or 0 for r in got], [r[2] or 0 for r in want], rtol=1e-5)
