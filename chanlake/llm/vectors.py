@@ -99,24 +99,32 @@ def _meeting_links(ids, copies, vectors, codes, number, low, high, side, least):
     return ids[found], links[found].astype(np.int64), group[found]
 
 
-def compare_buckets(coded: DataFrame, least: float) -> DataFrame:
-    """``vec_id, links, nearest`` for each pair of blocks in which a vector has links.
+def deal_meetings(coded: DataFrame) -> DataFrame:
+    """``vec_id, number, block, low, high, meeting, pack``: a row for each meeting of a vector.
 
     A bucket is cut into blocks of about BLOCK vectors, and each pair of its
     blocks is a meeting of its own. Meetings are dealt into packs of a few
-    thousand vectors, so no task holds a whole large bucket, and linked pairs
-    are counted where they are found.
+    thousand vectors, counting a vector once for each of its meetings.
     """
     places = coded.select("vec_id", F.posexplode("buckets").alias("number", "bucket"))
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    sizes = places.groupBy("number", "bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    packs = (sizes.agg(F.sum(F.col("size") * blocks)).head()[0] or 0) // (4 * BLOCK) + 1
     bucket = Window.partitionBy("number", "bucket")
     shared = places.withColumn("size", F.count("*").over(bucket)).where(F.col("size") > 1)
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     shared = shared.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
     met = shared.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    meeting = F.xxhash64("number", "bucket", "low", "high")
-    packs = coded.count() * TABLES // (4 * BLOCK) + 1
-    met = met.select("vec_id", "number", "block", "low", "high", meeting.alias("meeting"))
+    met = met.withColumn("meeting", F.xxhash64("number", "bucket", "low", "high"))
+    return met.select("vec_id", "number", "block", "low", "high", "meeting", F.pmod("meeting", F.lit(packs)).alias("pack"))
+
+
+def compare_buckets(coded: DataFrame, least: float) -> DataFrame:
+    """``vec_id, links, nearest`` for each pair of blocks in which a vector has links.
+
+    No task holds a whole large bucket, and linked pairs are counted where
+    they are found.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("meeting")
@@ -137,9 +145,8 @@ def compare_buckets(coded: DataFrame, least: float) -> DataFrame:
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip(("vec_id", "links", "nearest"), columns)))
 
-    rows = met.join(coded.select("vec_id", "embedding", "copies", "buckets"), "vec_id")
-    packed = rows.withColumn("pack", F.pmod("meeting", F.lit(packs)))
-    return packed.groupBy("pack").applyInArrow(run, "vec_id long, links long, nearest long")
+    rows = deal_meetings(coded).join(coded.select("vec_id", "embedding", "copies", "buckets"), "vec_id")
+    return rows.groupBy("pack").applyInArrow(run, "vec_id long, links long, nearest long")
 
 
 def near_duplicates(vectors: DataFrame, least: float = LEAST_COSINE, seed: int = 0) -> DataFrame:

@@ -52,6 +52,13 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
     assert got == want
 
 
+def test_packs_stay_small_when_many_vectors_share_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 16)
+    coded = spark.range(800).selectExpr("id vec_id", "array_repeat(7L, 4) buckets")
+    sizes = [r["count"] for r in vectors.deal_meetings(coded).groupBy("pack").count().collect()]
+    assert sum(sizes) == 800 * 4 * 50 and max(sizes) < 8 * 4 * 16
+
+
 def test_archives_give_pages_back(spark, tmp_path):
     long = prose(3, 12000)
     texts = ["<p>a</p>", None, "", "<p>a</p>", "WARC/1.1\r\n\r\n0\r\n\r\n", long, "é" * 30000, long, "last\n", "<p>a</p>"]
