@@ -4,7 +4,8 @@ Every string of LENGTH bytes holds an anchor, a short string chosen by the
 bytes around it alone, so equal strings hold equal anchors. Only the
 surroundings of anchors that occur twice can repeat. Those are gathered by
 anchor, and their suffixes are sorted; neighbours in that order with LENGTH
-bytes in common are the repeated strings.
+bytes in common are the repeated strings. Anchors with too many surroundings
+for one task have their strings spread by hash instead.
 """
 
 from __future__ import annotations
@@ -165,6 +166,50 @@ def _repeated(table: pa.Table) -> pa.Table:
     )
 
 
+def spread_strings(parts: DataFrame) -> DataFrame:
+    """``anchor, part, first, last`` like _repeated, for anchors with any number of surroundings.
+
+    Each string of LENGTH bytes is counted under its own hash, with partial
+    counts before the shuffle. All strings of a part hold its anchor, so the
+    repeated ones make one stretch.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "bytes"):
+            data, starts = text_bytes(batch.column(2))
+            several = np.maximum(np.diff(starts) - LENGTH + 1, 0)
+            row = np.repeat(np.arange(len(several)), several)
+            first = np.arange(len(row)) - (np.cumsum(several) - several)[row]
+            begin = starts[row] + first
+            columns = [np.asarray(batch.column(i))[row] for i in (0, 1)]
+            columns += [_hash(_totals(data), begin, begin + LENGTH).view(np.int64), first]
+            for i in (3, 5):
+                doc_id, place = (np.asarray(batch.column(c)) for c in (i, i + 1))
+                origin = mix64(doc_id.astype(np.uint64) + np.uint64(1)) + place.astype(np.uint64)
+                columns.append((origin[row] + first.astype(np.uint64)).view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    names = ["anchor", "part", "string", "first", "place", "other"]
+    flat = with_python(parts).select("anchor", "part", "bytes", "least.doc_id", "least.begin", "most.doc_id", "most.begin")
+    flat = flat.toDF("anchor", "part", "bytes", "least_id", "least_begin", "most_id", "most_begin")
+    strings = flat.mapInArrow(run, ", ".join(f"{n} long" for n in names))
+    places = strings.groupBy("anchor", "string").agg(
+        F.min(F.least("place", "other")).alias("low"), F.max(F.greatest("place", "other")).alias("high")
+    )
+    found = strings.join(places.where("low <> high").select("anchor", "string"), ["anchor", "string"], "left_semi")
+    return found.groupBy("anchor", "part").agg(F.min("first").alias("first"), (F.max("first") + LENGTH).alias("last"))
+
+
+def split_common(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Surroundings of anchors that fit a pack, with anchors that occur once left out, and those of all others."""
+    sizes = parts.groupBy("anchor").agg(F.sum("times").alias("all"), F.sum(F.octet_length("bytes")).alias("size"))
+    sizes = stored(sizes.where("all > 1"), "anchor-sizes")
+    few = parts.join(sizes.where(F.col("size") <= PACK_BYTES).select("anchor"), "anchor")
+    # There is at most one such anchor for each PACK_BYTES of surroundings.
+    common = F.broadcast(sizes.where(F.col("size") > PACK_BYTES).select("anchor"))
+    return few, parts.join(common, "anchor")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, first, last``: stretches of bytes covered by repeated strings, which may overlap."""
     docs = docs.select("doc_id", "text").where(F.octet_length("text") >= LENGTH)
@@ -174,8 +219,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         F.count("*").alias("times"), F.min(place).alias("least"), F.max(place).alias("most"), F.max("bytes").alias("bytes")
     )
     parts = stored(parts, "distinct-surroundings")
-    busy = parts.groupBy("anchor").agg(F.sum("times").alias("all")).where("all > 1").select("anchor")
-    parts = parts.join(busy, "anchor")
+    parts, common = split_common(parts)
     packs = (parts.agg(F.sum(F.octet_length("bytes"))).head()[0] or 0) * 2 // PACK_BYTES + 1
 
     def run(table: pa.Table) -> pa.Table:
@@ -183,6 +227,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     packed = with_python(parts).withColumn("pack", F.pmod("anchor", F.lit(packs)))
     spans = packed.groupBy("pack").applyInArrow(run, "anchor long, part long, first long, last long")
+    spans = spans.unionByName(spread_strings(common))
     placed = found.select("anchor", "part", "doc_id", "begin").join(spans, ["anchor", "part"])
     return placed.select("doc_id", (F.col("begin") + F.col("first")).alias("first"), (F.col("begin") + F.col("last")).alias("last"))
 

@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from chanlake.llm import jaccard, quality, queries
+from chanlake.llm import jaccard, quality, queries, repeats
 from tests.llm.tables import DOCUMENT_SCHEMA, documents, prose, write
 
 
@@ -64,6 +64,16 @@ def test_repeated_passages_match_all_strings(spark, tmp_path):
         assert got[doc_id] == (len(t), sum(gone), runs, hashlib.sha256(kept).hexdigest())
 
 
+def test_surroundings_of_a_common_anchor_are_spread(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeats, "PACK_BYTES", 3000)
+    place = "named_struct('doc_id', id, 'begin', 0L)"
+    columns = "if(id < 90, 1L, id div 2) anchor", "id part", "1L times", f"{place} least", f"{place} most", "cast(repeat('x', 300) as binary) bytes"
+    few, common = repeats.split_common(spark.range(100).selectExpr(*columns))
+    assert {r["anchor"] for r in few.collect()} == set(range(45, 50))
+    assert [r["anchor"] for r in common.collect()] == [1] * 90
+    test_repeated_passages_match_all_strings(spark, tmp_path)
+
+
 def test_classifier_keeps_text_like_the_trusted(spark):
     rows = [(i, prose(i, 80), "en") for i in range(60)]
     rows += [(100 + i, re.sub(r"\s", "&&% ", prose(i, 80)), "en") for i in range(10)]
