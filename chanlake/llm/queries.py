@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.llm import fingerprints, jaccard, mixing, quality, repeats, secret_scan, sentence_pieces, sharding, vectors, warc
+from chanlake.llm import (
+    fingerprints,
+    jaccard,
+    license_scan,
+    mixing,
+    quality,
+    repeats,
+    secret_scan,
+    sentence_pieces,
+    sharding,
+    vectors,
+    warc,
+)
 from chanlake.llm.common import stored
 from chanlake.session import work_dir
 from chanlake.sources.tables import read_table
@@ -155,3 +167,27 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of each document under a model of trusted text, and whether it is kept."""
     return quality.classify(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License notices per document: labels, places, and how well the closest one fits.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` count short
+    notices without an error; ``labels`` and ``score`` cover all that was found.
+    """
+    found = license_scan.find_notices(read_table(spark, root, "documents").select("doc_id", "text"))
+    short = [notice.words for notice in license_scan.SHORT_NOTICES]
+    base = F.filter("notices", lambda n: n["words"].isin(short) & (n["edits"] == 0))
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda n: n["label"]))), ",")
+    fit = F.transform("notices", lambda n: 1 - n["edits"] / F.length(n["words"]))
+    places = F.transform(base, lambda n: n["first_word"].cast("long"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(fit), F.lit(0.0)).alias("score"),
+    )
