@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,25 +39,12 @@ def keyword_like_pattern(keyword) -> Column:
 
     '%' and '_' stay wildcards. A backslash before '%', '_' or another
     backslash makes that character literal; any other backslash is dropped,
-    so every result is a valid pattern with '\\' as escape character.
+    so every result is a valid pattern with '\\' as escape character. A lone
+    backslash at the end escapes the closing '%'.
     """
-    k = _col(keyword)
-    return F.concat(F.lit("%"), F.regexp_replace(k, r"(\\[%_\\])|\\", "$1"), F.lit("%"))
+    return F.regexp_replace(F.concat(F.lit("%"), _col(keyword), F.lit("%")), r"(\\[%_\\])|\\", "$1")
 
 
 def keyword_like_pattern_text(keyword: str) -> str:
     """Python form of :func:`keyword_like_pattern` for a single parameter."""
-    out = []
-    i = 0
-    while i < len(keyword):
-        ch = keyword[i]
-        if ch == "\\":
-            if i + 1 < len(keyword) and keyword[i + 1] in "%_\\":
-                out.append(keyword[i : i + 2])
-                i += 2
-                continue
-            i += 1
-            continue
-        out.append(ch)
-        i += 1
-    return "%" + "".join(out) + "%"
+    return re.sub(r"(\\[%_\\])|\\", lambda m: m[1] or "", f"%{keyword}%")

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanlake.functions.dates import iso_weekday, parse_iso_timestamp
-from chanlake.functions.text import channel_key, keyword_like_pattern, keyword_like_pattern_text
+from chanlake.functions.text import channel_key, keyword_like_pattern_text
+from chanlake.operators.search import SEARCH_LIMIT
 from chanlake.operators.warehouse import star_join
 
-SEARCH_LIMIT = 50
-
-# Most distinct keywords matched in one broadcast; more are split into
-# groups of this size, each broadcast on its own, so no broadcast exceeds it.
-MAX_BROADCAST_KEYWORDS = 20_000
-
 
 def channel_activity(fct: DataFrame, channels: DataFrame, dates: DataFrame, channel: str) -> DataFrame:
     """Posts per day for one channel (exact name), newest day first.
@@ -80,120 +75,6 @@ def search_messages(raw: DataFrame, keyword: str, limit: int = SEARCH_LIMIT) ->
     )
 
 
-def _automaton_matches(texts: DataFrame, literals: list[tuple[str, str]]) -> DataFrame:
-    """(keyword, text key) for every text containing a keyword's literal.
-
-    One Aho-Corasick automaton over all literals is built per task, so each
-    text is scanned once whatever the number of keywords.
-    """
-    from chanlake.session import ship_package
-
-    by_literal: dict[str, list[str]] = {}
-    for keyword, literal in literals:
-        by_literal.setdefault(literal, []).append(keyword)
-    shared = texts.sparkSession.sparkContext.broadcast(by_literal)
-
-    def run(batches):
-        import ahocorasick
-        import pandas as pd
-
-        table = shared.value
-        automaton = ahocorasick.Automaton()
-        for literal in table:
-            automaton.add_word(literal, literal)
-        automaton.make_automaton()
-        for pdf in batches:
-            out_k, out_c, out_m, out_t = [], [], [], []
-            for ch, mid, t, text in zip(pdf["channel_name"], pdf["message_id"], pdf["post_us"], pdf["ltext"]):
-                found = {lit for _, lit in automaton.iter(text)}
-                for lit in found:
-                    for keyword in table[lit]:
-                        out_k.append(keyword)
-                        out_c.append(ch)
-                        out_m.append(mid)
-                        out_t.append(t)
-            yield pd.DataFrame(
-                {
-                    "keyword": pd.Series(out_k, dtype=object),
-                    "channel_name": pd.Series(out_c, dtype=object),
-                    "message_id": pd.Series(out_m, dtype="Int64"),
-                    "post_us": pd.Series(out_t, dtype="Int64"),
-                }
-            )
-
-    ship_package(texts.sparkSession)
-    src = texts.select("channel_name", "message_id", F.unix_micros("post_time").alias("post_us"), "ltext")
-    found = src.mapInPandas(run, "keyword string, channel_name string, message_id long, post_us long")
-    return found.select("keyword", "channel_name", "message_id", F.timestamp_micros("post_us").alias("post_time"))
-
-
-def batch_search_requests(requests: DataFrame, raw: DataFrame, limit: int = SEARCH_LIMIT) -> DataFrame:
-    """Answer every logged search request: the newest ``limit`` matches per keyword.
-
-    Keywords without wildcards are substring tests, answered by a
-    multi-pattern automaton in one pass over the texts; the distinct
-    keyword list is counted first and shipped in groups of at most
-    ``MAX_BROADCAST_KEYWORDS``. Keywords with wildcards (and the empty
-    keyword) are matched with LIKE against a broadcast of those keywords.
-    Spark keeps only the first ``limit`` rows per keyword on each task
-    before the shuffle (a partial window group limit), so a keyword that
-    matches everything moves at most ``limit`` rows per task. Requests then
-    pick up their keyword's answer through an equi-join.
-    """
-    req = requests.where((F.col("endpoint") == "/api/search/messages") & F.col("keyword").isNotNull()).select(
-        "request_id", "keyword"
-    )
-    inner = F.regexp_replace("keyword", r"(\\[%_\\])|\\", "$1")
-    wild = F.regexp_replace(inner, r"\\.", "").rlike("[%_]")
-    keywords = (
-        req.select("keyword")
-        .distinct()
-        .withColumn("pattern", F.lower(keyword_like_pattern("keyword")))
-        .withColumn("literal", F.when(~wild, F.lower(F.regexp_replace(inner, r"\\(.)", "$1"))))
-    )
-    texts = raw.where(F.col("message_text").isNotNull()).select(
-        "channel_name",
-        "message_id",
-        parse_iso_timestamp("message_date").alias("post_time"),
-        F.lower("message_text").alias("ltext"),
-    )
-    plain = keywords.where(F.col("literal").isNotNull() & (F.length("literal") > 0)).select("keyword", "literal")
-    patterned = keywords.where(F.col("literal").isNull() | (F.length("literal") == 0)).select("keyword", "pattern")
-    parts = []
-    n_plain = plain.count()
-    groups = max(1, -(-n_plain // MAX_BROADCAST_KEYWORDS))
-    for g in range(groups):
-        part = plain if groups == 1 else plain.where(F.pmod(F.xxhash64("keyword"), F.lit(groups)) == g)
-        pairs = [(r["keyword"], r["literal"]) for r in part.collect()]
-        if pairs:
-            parts.append(_automaton_matches(texts, pairs))
-    n_patterned = patterned.count()
-    groups = max(1, -(-n_patterned // MAX_BROADCAST_KEYWORDS))
-    for g in range(groups if n_patterned else 0):
-        part = patterned if groups == 1 else patterned.where(F.pmod(F.xxhash64("keyword"), F.lit(groups)) == g)
-        parts.append(
-            texts.join(F.broadcast(part), F.expr("ltext LIKE pattern"), "inner").select(
-                "keyword", "channel_name", "message_id", "post_time"
-            )
-        )
-    if not parts:
-        return req.sparkSession.createDataFrame(
-            [], "request_id bigint, rank int, channel_name string, message_id bigint, date date"
-        )
-    matches = parts[0]
-    for p in parts[1:]:
-        matches = matches.unionByName(p)
-    w = Window.partitionBy("keyword").orderBy(*_search_order())
-    top = matches.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
-    return req.join(top, "keyword").select(
-        "request_id",
-        F.col("rank").cast("int").alias("rank"),
-        "channel_name",
-        "message_id",
-        F.to_date("post_time").alias("date"),
-    )
-
-
 def _dated_staged(stg: DataFrame) -> DataFrame:
     return stg.where(F.col("message_date").isNotNull()).withColumn("date", F.to_date("message_date"))
 

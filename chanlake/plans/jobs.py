@@ -24,6 +24,7 @@ from chanlake.operators import (
     messages,
     quality,
     reports,
+    search,
     sketches,
     tokens,
     warehouse,
@@ -199,7 +200,12 @@ def search_messages(spark: SparkSession, root: str, keyword: str = DEFAULT_KEYWO
 
 def batch_search_requests(spark: SparkSession, root: str) -> DataFrame:
     requests = read_table(spark, root, "api_requests")
-    return reports.batch_search_requests(requests, messages.raw_messages(_lake(spark, root)))
+    return search.batch_search_requests(requests, _raw(spark, root))
+
+
+def search_hit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How many messages each logged search keyword matches, to find those that channels never use."""
+    return search.search_hit_rate(read_table(spark, root, "api_requests"), _raw(spark, root))
 
 
 def channel_daily_engagement(spark: SparkSession, root: str) -> DataFrame:

@@ -216,7 +216,7 @@ FROM dated GROUP BY channel_name, year(date), month(date)"""
 
 # Keyword pattern: '%' and '_' are wildcards; a backslash makes the next
 # '%', '_' or backslash literal; other backslashes are dropped.
-_SEARCH_PATTERN = "'%' || regexp_replace({k}, '(\\\\[%_\\\\])|\\\\', '\\1', 'g') || '%'"
+_SEARCH_PATTERN = "regexp_replace('%' || {k} || '%', '(\\\\[%_\\\\])|\\\\', '\\1', 'g')"
 
 SEARCH_MESSAGES_SQL = f"""
 WITH {RAW_MESSAGES_CTE},
@@ -239,6 +239,15 @@ m AS (SELECT r.request_id, t.channel_name, t.message_id, t.post_time,
 SELECT request_id, CAST(rank AS INTEGER) AS rank, channel_name, message_id, {_day('post_time')} AS date
 FROM m WHERE rank <= 50"""
 
+SEARCH_HIT_RATE_SQL = f"""
+WITH {RAW_MESSAGES_CTE},
+k AS (SELECT keyword, count(*) AS requests, lower({_SEARCH_PATTERN.format(k='keyword')}) AS pattern
+      FROM api_requests WHERE endpoint = '/api/search/messages' AND keyword IS NOT NULL GROUP BY keyword),
+m AS (SELECT keyword, count(*) AS messages
+      FROM k JOIN raw ON lower(message_text) LIKE pattern ESCAPE '\\' GROUP BY keyword)
+SELECT keyword, requests, coalesce(messages, 0) AS messages, messages IS NOT NULL AS matched
+FROM k LEFT JOIN m USING (keyword)"""
+
 # -- text --------------------------------------------------------------------------
 
 _TOKENS_CTE = """toks AS (

@@ -65,7 +65,8 @@ def test_tokens_match_python_word_regex(spark, text):
         ("a\\b", "ab", True),
         ("", "anything", True),
         ("x\\\\y", "x\\y", True),
-        ("end\\", "the end", True),
+        ("end\\", "the end", False),
+        ("end\\", "the end%", True),
     ],
 )
 def test_keyword_pattern(spark, keyword, text, matches):

@@ -37,6 +37,7 @@ CASES = {
     "monthly_channel_summary": (jobs.monthly_channel_summary, R.MONTHLY_CHANNEL_SUMMARY_SQL),
     "search_messages": (jobs.search_messages, R.SEARCH_MESSAGES_SQL),
     "batch_search_requests": (jobs.batch_search_requests, R.BATCH_SEARCH_REQUESTS_SQL),
+    "search_hit_rate": (jobs.search_hit_rate, R.SEARCH_HIT_RATE_SQL),
     "tokenize": (jobs.tokenize, R.TOKENIZE_SQL),
     "token_counts": (jobs.token_counts, R.TOKEN_COUNTS_SQL),
     "top_tokens": (jobs.top_tokens, R.TOP_TOKENS_SQL),
