@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanlake.functions.dates import iso_weekday, parse_iso_timestamp
+from chanlake.functions.paths import canonical_long
 from chanlake.functions.text import channel_key, keyword_like_pattern_text
 from chanlake.operators.search import SEARCH_LIMIT
 from chanlake.operators.warehouse import star_join
@@ -116,3 +117,18 @@ def monthly_channel_summary(stg: DataFrame) -> DataFrame:
             F.avg("message_length").alias("avg_length"),
         )
     )
+
+
+def engagement_by_image_category(stg: DataFrame, raw_detections: DataFrame) -> DataFrame:
+    """Posts and their mean views and forwards, per channel and what the photo shows.
+
+    An image belongs to the post of its own channel and id. A post with images
+    of several categories counts once in each; one without counts under null.
+    """
+    shown = raw_detections.select("channel_name", canonical_long("message_id").alias("message_id"), "image_category").distinct()
+    return (
+        stg.select("channel_name", "message_id", "view_count", "forward_count")
+        .join(shown, ["channel_name", "message_id"], "left")
+        .groupBy("channel_name", "image_category")
+        .agg(F.count("*").alias("posts"), F.avg("view_count").alias("avg_views"), F.avg("forward_count").alias("avg_forwards"))
+    )

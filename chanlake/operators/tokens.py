@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chanlake.functions.dates import parse_iso_timestamp
 from chanlake.functions.text import MIN_TOKEN_LENGTH, word_tokens
 from chanlake.operators.messages import INGEST_ORDER, MESSAGE_KEY
 
@@ -111,3 +112,21 @@ def top_tokens_per_channel(raw: DataFrame, k: int = TOP_K) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("channel_name", F.col("rank").cast("int").alias("rank"), "token", "count")
     )
+
+
+def trending_tokens(raw: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` report tokens of each week that grew most over the week before.
+
+    Weeks start on Monday in UTC. A token absent from the calendar week before
+    counts as 0 there, whatever older weeks hold. Ties go to the higher count,
+    then to the token first by code point.
+    """
+    posted = parse_iso_timestamp("message_date")
+    week = F.date_trunc("week", posted).cast("date").alias("week_start")
+    toks = raw.where(posted.isNotNull()).select(week, F.explode(word_tokens("message_text")).alias("token"))
+    counts = toks.where(F.length("token") >= MIN_TOKEN_LENGTH).groupBy("week_start", "token").agg(F.count("*").alias("count"))
+    week_before = Window.partitionBy("token").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    grown = counts.withColumn("previous", F.coalesce(F.sum("count").over(week_before), F.lit(0))).where("count > previous")
+    most = Window.partitionBy("week_start").orderBy(F.desc(F.col("count") - F.col("previous")), F.desc("count"), "token")
+    ranked = grown.withColumn("rank", F.row_number().over(most).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("week_start", "rank", "token", "count", "previous")

@@ -10,6 +10,7 @@ tracked channels and API request logs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +30,19 @@ from chanlake.operators import (
     tokens,
     warehouse,
 )
-from chanlake.plans import pipeline
+from chanlake.plans import pipeline, publishing
+from chanlake.plans.incremental_marts import IncrementalMarts
 from chanlake.session import prepare, work_dir
 from chanlake.sources import lake
-from chanlake.sources.tables import read_table
+from chanlake.sources.files import write_detections_csv, write_message_lake
+from chanlake.sources.incremental import ResumableRawLoad, _exists
+from chanlake.sources.tables import read_table, replace_table, store
 from chanlake.streaming import jobs as stream_jobs
 
 # Default report parameters.
 DEFAULT_CHANNEL = "babyhub"
 DEFAULT_KEYWORD = "vitamin"
+WATCHED_KEYWORDS = ("vitamin", "insulin", "50%", "discount")
 DEFAULT_AS_OF = dt.date(2025, 1, 15)
 
 
@@ -151,8 +156,15 @@ def classify_images(spark: SparkSession, root: str) -> DataFrame:
     return detections.classify_images(_runs(spark, root))
 
 
-def build_raw_detections(spark: SparkSession, root: str) -> DataFrame:
-    return detections.raw_detections(_runs(spark, root))
+def build_raw_detections(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Replace the raw detection table and its CSV copy; without a successful run both stay as they are."""
+    table = table or work_dir(spark, "raw-detections")
+    found = detections.raw_detections(_runs(spark, root))
+    if _runs(spark, root).where("error IS NULL").isEmpty():
+        return stored_or_empty(found, table)
+    replace_table(found, table, skip_empty=False)
+    write_detections_csv(stored_or_empty(found, table), f"{table}_csv")
+    return stored_or_empty(found, table)
 
 
 def latest_detection_per_image(spark: SparkSession, root: str) -> DataFrame:
@@ -212,6 +224,10 @@ def channel_daily_engagement(spark: SparkSession, root: str) -> DataFrame:
     return reports.channel_daily_engagement(_staged(spark, root))
 
 
+def engagement_by_image_category(spark: SparkSession, root: str) -> DataFrame:
+    return reports.engagement_by_image_category(_staged(spark, root), detections.raw_detections(_runs(spark, root)))
+
+
 def weekday_activity(spark: SparkSession, root: str) -> DataFrame:
     return reports.weekday_activity(_staged(spark, root))
 
@@ -247,6 +263,10 @@ def top_tokens_per_channel(spark: SparkSession, root: str) -> DataFrame:
     return tokens.top_tokens_per_channel(_raw(spark, root))
 
 
+def trending_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return tokens.trending_tokens(_raw(spark, root))
+
+
 def sample_texts(spark: SparkSession, root: str) -> DataFrame:
     return tokens.sample_texts(_raw(spark, root)).select("seq", "channel_name", "message_id", "message_text")
 
@@ -290,9 +310,18 @@ def normalize_messages(spark: SparkSession, root: str) -> DataFrame:
     return ingest.normalize_messages(read_table(spark, root, "fetched_posts"))
 
 
-def collect_channel_posts(spark: SparkSession, root: str) -> DataFrame:
+def collect_channel_posts(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Land the newest fetched posts as one JSON file per day and channel, and return what the files hold."""
     prepare(spark)
-    return ingest.collect_channel_posts(read_table(spark, root, "fetched_posts"), read_table(spark, root, "tracked_channels"))
+    lake_root = lake_root or work_dir(spark, "message-lake")
+    posts = ingest.collect_channel_posts(read_table(spark, root, "fetched_posts"), read_table(spark, root, "tracked_channels"))
+    written = store(write_message_lake(posts, lake_root), work_dir(spark, "landed-files"))
+    if written.isEmpty():
+        return posts
+    day, file = F.split("source_file", "/")[F.size(F.split("source_file", "/")) - 2], F.substring_index("source_file", "/", -2)
+    landed = lake.lake_records(lake.landing_files(spark, lake_root)).withColumn("_file", file)
+    landed = landed.join(written.select(F.substring_index("path", "/", -2).alias("_file")), "_file", "left_semi")
+    return landed.select(day.cast("date").alias("collection_day"), *ingest.LAKE_COLUMNS)
 
 
 def latest_per_channel(spark: SparkSession, root: str) -> DataFrame:
@@ -304,8 +333,13 @@ def new_fetched_posts(spark: SparkSession, root: str) -> DataFrame:
     return ingest.new_fetched_posts(read_table(spark, root, "fetched_posts"), _raw(spark, root))
 
 
-def quarantine_lake_records(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.quarantine_lake_records(_lake(spark, root))
+def quarantine_lake_records(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store sound records under ``target/clean`` and the others, with a reason, under ``target/quarantine``."""
+    target = target or work_dir(spark, "validated")
+    clean, bad = ingest.split_quarantine(_lake(spark, root))
+    store(clean, f"{target}/clean")
+    bad = store(bad, f"{target}/quarantine")
+    return bad.select("lake_file", "file_pos", "channel_name", "message_id", "message_date", "reason")
 
 
 def media_path_mismatch(spark: SparkSession, root: str) -> DataFrame:
@@ -399,20 +433,56 @@ def read_message_lake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lake_file_report(spark: SparkSession, root: str) -> DataFrame:
-    """One status row per landing file; skipped and invalid files are logged."""
-    return lake.lake_file_report(_files(spark, root))
+    """One status row per landing file; skipped and invalid files are stored apart and logged."""
+    target = work_dir(spark, "file-report")
+    report = store(lake.lake_file_report(_files(spark, root)), f"{target}/all")
+    lake.store_bad_files(report, f"{target}/bad")
+    return report
+
+
+def load_raw_messages(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Replace the raw message table by the records of the landing files: the first per channel and id.
+
+    Files that cannot be read are listed beside the table and logged. If no
+    file has a record, the table stays as it is.
+    """
+    table = table or work_dir(spark, "raw-messages")
+    lake.store_bad_files(lake.lake_file_report(_files(spark, root)), f"{table}_bad_files")
+    records = lake.lake_records(_files(spark, root), parse_dates=True)
+    raw = loading.load_raw_messages(records)
+    if not records.isEmpty():
+        replace_table(raw, table, skip_empty=False)
+    return stored_or_empty(raw, table)
 
 
-def load_raw_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Raw messages loaded from the landing files: first record per channel and id."""
-    return loading.load_raw_messages(lake.lake_records(_files(spark, root), parse_dates=True))
+def resume_raw_load(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge landing files into the stored raw messages, each file once.
+
+    Called again with the same ``table``, it continues after the last merged
+    batch, also after a stop. The first call starts from the landed lake.
+    """
+    load = ResumableRawLoad(spark, table or work_dir(spark, "raw-load"))
+    load.start(loading.existing_from_lake(_lake(spark, root)))
+    return load.run(_files(spark, root))
+
+
+def incremental_mart_refresh(spark: SparkSession, root: str, marts_root: str | None = None) -> DataFrame:
+    """Bring the stored marts up to date with the landing files; returns the channel dimension.
+
+    The first call with a ``marts_root`` builds the marts from the landed lake
+    and the recorded detector runs; later ones only add files not merged yet.
+    """
+    marts = IncrementalMarts(spark, marts_root or work_dir(spark, "marts"))
+    marts.start(loading.existing_from_lake(_lake(spark, root)), detections.raw_detections(_runs(spark, root)))
+    marts.merge(_files(spark, root))
+    return marts.table("dim_channels").select("channel_name", "channel_key", "total_posts", "avg_views")
 
 
-def resume_raw_load(spark: SparkSession, root: str) -> DataFrame:
-    """Raw messages from the landed lake merged with the records of the landing files."""
-    existing = loading.existing_from_lake(_lake(spark, root))
-    merged = loading.merge_new_records(existing, lake.lake_records(_files(spark, root)))
-    return merged.select(*loading.RAW_COLUMNS)
+def publish_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store marts and report answers, published together under ``target``; returns the answers."""
+    target = target or work_dir(spark, "published")
+    publishing.publish_reports(spark, _lake(spark, root), _runs(spark, root), target)
+    return publishing.published_answers(spark, target)
 
 
 # -- streams ---------------------------------------------------------------------------
@@ -422,6 +492,11 @@ def stream_raw_messages(spark: SparkSession, root: str) -> DataFrame:
     return stream_jobs.stream_raw_messages(spark, root)
 
 
+def stream_keyword_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for the default watch list over the landed posts."""
+    return stream_jobs.stream_keyword_alerts(spark, root, WATCHED_KEYWORDS)
+
+
 def stream_channel_activity(spark: SparkSession, root: str) -> DataFrame:
     return stream_jobs.stream_channel_activity(spark, root)
 
@@ -441,20 +516,25 @@ def build_warehouse(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_
     """Build the marts into a fresh folder under the checkpoint folder and return the checks."""
     target = work_dir(spark, "warehouse")
     raw = messages.raw_messages(_lake(spark, root))
-    raw = spark_stored(raw, f"{target}/raw_messages")
-    dets = spark_stored(detections.raw_detections(_runs(spark, root)), f"{target}/raw_detections")
+    raw = store(raw, f"{target}/raw_messages")
+    dets = store(detections.raw_detections(_runs(spark, root)), f"{target}/raw_detections")
     return pipeline.build_warehouse(spark, raw, dets, target, as_of)
 
 
 def daily_refresh(
-    spark: SparkSession, root: str, as_of: dt.date | None = None, run_dir: str | None = None
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | None = None,
+    run_dir: str | None = None,
+    detector_factory: Callable[[], object] | None = None,
 ) -> DataFrame:
     """One scheduled run; returns the checks of the rebuilt marts.
 
     Messages are checked against ``as_of``, by default today in UTC. Give a
     run that may have to be resumed its own ``run_dir``: called again with
     it, the job continues after the last finished step. Without one, each
-    call starts a new run.
+    call starts a new run. With a ``detector_factory``, images without a
+    successful detector run are put through its detector first.
     """
     prepare(spark)
     return pipeline.daily_refresh(
@@ -465,10 +545,11 @@ def daily_refresh(
         read_table(spark, root, "detector_runs"),
         run_dir or work_dir(spark, "daily-refresh"),
         as_of or dt.datetime.now(dt.timezone.utc).date(),
+        detector_factory,
     )
 
 
-def spark_stored(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` and read it back, cutting the lineage at a stored copy."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def stored_or_empty(df: DataFrame, path: str) -> DataFrame:
+    """The table stored at ``path`` with the columns of ``df``, or no rows if there is none."""
+    found = df.sparkSession.read.schema(df.schema)
+    return found.parquet(path) if _exists(df.sparkSession, path) else df.sparkSession.createDataFrame([], df.schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chanlake.operators.ingest import LAKE_COLUMNS
 from chanlake.session import ship_package
+from chanlake.sources.incremental import _fs
 
 
 def read_images(spark: SparkSession, root: str) -> DataFrame:
@@ -40,15 +41,18 @@ def write_message_lake(records: DataFrame, root: str) -> DataFrame:
     the collector caps, so each file is built by one task. A rerun replaces
     only the files of the same day and channel; every file is written under a
     temporary name and then renamed, so readers never see half a file.
-    Returns one row per file written: path and records.
+    A ``root`` without a scheme lies in Spark's default file system, for
+    tasks as well. Returns one row per file written: path and records.
     """
-    root = root.rstrip("/")
+    filesystem, folder = _fs(records.sparkSession, root)
+    parts = filesystem.makeQualified(folder).toUri()
+    root = f"{parts.getScheme()}://{parts.getAuthority() or ''}{parts.getPath()}"
     cols = ["collection_day", *LAKE_COLUMNS]
 
     def write_group(group: pd.DataFrame) -> pd.DataFrame:
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        filesystem, base = pafs.FileSystem.from_uri(root)
         group = group.sort_values("message_id", ascending=False)
         recs = []
         for row in group[LAKE_COLUMNS].itertuples(index=False):

@@ -18,6 +18,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` at ``path``, in place of what is there, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, *, skip_empty: bool = True) -> bool:
     """Replace the table at ``path`` with ``df``.
 
