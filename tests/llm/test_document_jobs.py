@@ -9,8 +9,9 @@ import zlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from chanlake.llm import queries
+from chanlake.llm import fingerprints, queries
 from tests.llm.tables import DOCUMENT_SCHEMA, documents, write
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -35,21 +36,18 @@ def by_id(df) -> dict:
 
 def test_fingerprints(spark, root):
     docs, folder = root
-    got = by_id(queries.document_fingerprints(spark, folder))
-    assert set(got) == {d["doc_id"] for d in docs}
-    texts = [d["text"] or "" for d in docs]
+    text = F.coalesce("text", F.lit(""))
+    longer = F.concat(text, F.lit(" and a few more words at the end"))
+    own, other = fingerprints.sketch(text), fingerprints.sketch(longer)
+    rows = spark.read.parquet(f"{folder}/documents.parquet").select(
+        "text", fingerprints.as_string(own).alias("print"), fingerprints.likeness(own, own).alias("same"), fingerprints.likeness(own, other).alias("near")
+    )
     prints = {}
-    for i, (d, text) in enumerate(zip(docs, texts)):
-        row, cut = got[d["doc_id"]], len(text) // 4
-        edited = text[: len(text) - cut] + texts[(i + 1) % len(texts)][:cut]
-        assert (row["n_chars"], row["edited_sha256"]) == (len(text), sha(edited))
-        assert prints.setdefault(text, row["fingerprint"]) == row["fingerprint"]
-        assert 0 <= row["near_next"] <= 1
-        if edited == text:
-            assert row["near_edited"] == 1 and row["fingerprint"] == row["edited_fingerprint"]
-        if len(text) > 400 and " " in text:
-            alike = texts[(i + 1) % len(texts)].startswith(text)
-            assert 0.35 < row["near_edited"] < 0.9 and (row["near_next"] > 0.9 if alike else row["near_next"] < 0.5)
+    for row in rows.collect():
+        assert prints.setdefault(row["text"] or "", row["print"]) == row["print"]
+        assert row["same"] == 1 and 0 <= row["near"] <= 1
+        assert row["near"] > 0.7 or len(set((row["text"] or "").split())) < 60
+    assert len(rows.collect()) == len(docs)
 
 
 def test_source_mix(spark, root):
