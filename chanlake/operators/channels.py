@@ -74,3 +74,38 @@ def cross_posted_texts(lake_posts: DataFrame) -> DataFrame:
         F.col("first.message_id").alias("first_message_id"),
         F.col("first.time").alias("first_post_time"),
     )
+
+
+def plain_handle(name: Column) -> Column:
+    """A channel's handle without white space, then '@', at its ends; its case is kept."""
+    return F.regexp_replace(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""), "^@+|@+$", "")
+
+
+def missing_post_ranges(*collected: DataFrame) -> DataFrame:
+    """Unbroken runs of post ids that no collection brought, per channel, up to its largest id.
+
+    Each input has channel_name and message_id. Channels compare in lower case
+    and without '@'; nulls and ids below 1 are ignored. Only distinct ids are
+    sorted, so repeated collections of a post cost nothing after the first
+    step.
+    """
+    name = F.lower(F.regexp_replace("channel_name", "^@+|@+$", "")).alias("channel_name")
+    ids = [posts.select(name, "message_id").where("channel_name IS NOT NULL AND message_id >= 1") for posts in collected]
+    ids = reduce(DataFrame.unionByName, ids).distinct()
+    before = F.lag("message_id", 1, 0).over(Window.partitionBy("channel_name").orderBy("message_id"))
+    gaps = ids.select("channel_name", (before + 1).alias("first_id"), (F.col("message_id") - 1).alias("last_id"))
+    return gaps.where("first_id <= last_id").withColumn("missing", F.col("last_id") - F.col("first_id") + 1)
+
+
+def unify_channel_names(lake_posts: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Raw messages in which all spellings of a channel's handle are one channel.
+
+    A tracked channel has the handle it is tracked under (of several, the first
+    by code point), any other its handle in lower case. Of a post landed under
+    several spellings, the record landed first stays.
+    """
+    handle = plain_handle(F.col("channel_username"))
+    known = tracked.groupBy(F.lower(handle).alias("_handle")).agg(F.min(handle).alias("_tracked"))
+    posts = lake_posts.withColumn("_handle", F.lower(plain_handle(F.col("channel_name"))))
+    first = first_per_key(posts, ["_handle", "message_id"], ["lake_file", "file_pos"]).join(known, "_handle", "left")
+    return first.withColumn("channel_name", F.coalesce("_tracked", "_handle")).select(lake_posts.columns)
