@@ -372,6 +372,21 @@ def channel_view_growth(spark: SparkSession, root: str) -> DataFrame:
     return channels.channel_view_growth(_lake(spark, root))
 
 
+def missing_post_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Post ids that neither the lake, new landing files nor fetched posts hold."""
+    fetched = read_table(spark, root, "fetched_posts").select(F.col("channel_username").alias("channel_name"), F.col("id").alias("message_id"))
+    return channels.missing_post_ranges(_lake(spark, root), lake.lake_records(_files(spark, root)), fetched)
+
+
+def unify_channel_names(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish raw messages with one name per channel, and marts and reports built from them."""
+    target = target or work_dir(spark, "unified")
+    posts = channels.unify_channel_names(_lake(spark, root), read_table(spark, root, "tracked_channels"))
+    publishing.publish_reports(spark, posts, _runs(spark, root), target)
+    raw = publishing.published(spark, target, "raw_messages")
+    return raw.withColumnsRenamed({"lake_file": "source_file", "file_pos": "source_pos"}).select(*loading.RAW_COLUMNS)
+
+
 def cross_posted_texts(spark: SparkSession, root: str) -> DataFrame:
     return channels.cross_posted_texts(_lake(spark, root))
 

@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from chanlake.operators import detections, loading, messages, reports, tokens, warehouse
+from chanlake.operators import channels, detections, loading, messages, reports, tokens, vision, warehouse
 from chanlake.plans import jobs, pipeline, publishing
 from chanlake.plans.incremental_marts import IncrementalMarts
 from chanlake.sources import lake
@@ -196,6 +196,49 @@ def test_engagement_keeps_channels_apart(spark):
     assert {tuple(r) for r in got} == {("a", "product_display", 1, 10.0, 0.0), ("a", "other", 1, 10.0, 0.0), ("a", None, 1, 2.0, 0.0), ("b", None, 1, None, 0.0)}
 
 
+def test_missing_ranges(spark):
+    ids = lambda rows: spark.createDataFrame(rows, "channel_name string, message_id long")
+    first = ids([("@Shop", 3), ("shop", 3), ("shop", 9), ("full", 1), (None, 5), ("shop", None), ("shop", 0)])
+    got = channels.missing_post_ranges(first, ids([("SHOP@", 4), ("full", 2), ("late", 2)]))
+    assert {tuple(r) for r in got.collect()} == {("shop", 1, 2, 2), ("shop", 5, 8, 4), ("late", 1, 1, 1)}
+
+
+def test_spellings_become_one_channel(spark, tmp_path):
+    folder, target = str(tmp_path / "in"), str(tmp_path / "out")
+    rows = [post("SHOP", 1, "second", pos=1), post("shop", 1, "first"), post(" @Care ", 1), post("Other", 1), post("other", 2)]
+    save(spark.createDataFrame(rows, POST), folder, "lake_posts")
+    save(spark.createDataFrame([("@Shop",), ("shop@",), ("@caRe",)], "channel_username string"), folder, "tracked_channels")
+    save(spark.createDataFrame([run(1, "x/a/1.jpg", "cup")], RUN), folder, "detector_runs")
+    got = jobs.unify_channel_names(spark, folder, target)
+    assert sorted((r["channel_name"], r["message_id"], r["message_text"]) for r in got.collect()) == [
+        ("Shop", 1, "first"), ("caRe", 1, "hello"), ("other", 1, "hello"), ("other", 2, "hello")
+    ]
+    totals = {r["channel_name"]: r["total_posts"] for r in publishing.published(spark, target, "dim_channels").collect()}
+    assert totals == {"Shop": 1, "caRe": 1, "other": 2}
+
+
+class _CupOrFailure:
+    """Made-up detector for the test."""
+
+    def detect(self, data):
+        if data == b"bad":
+            raise vision.UnreadableImage("cannot decode")
+        return [("cup", 0.5)]
+
+
+def test_daily_refresh_detects_new_images_only(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "run")
+    save(spark.createDataFrame([post("a", 1), post("a", 2), post("a", 3)], POST), folder, "lake_posts")
+    save(spark.createDataFrame([landing("l/1.json", ("a", 4, "new", 1, None))], FILE), folder, "lake_files")
+    save(spark.createDataFrame([run(1, "x/a/1.jpg", "person", "bottle"), run(2, "x/a/2.jpg", error="unreadable")], RUN), folder, "detector_runs")
+    images = [(f"file:/y/a/{n}.jpg", NOON, 3, content) for n, content in [(1, b"old"), (2, b"now"), (3, b"bad"), (4, b"new")]]
+    save(spark.createDataFrame(images, "path string, modificationTime timestamp, length long, content binary"), folder, "image_store")
+    checks = jobs.daily_refresh(spark, folder, dt.date(2025, 1, 1), out, _CupOrFailure)
+    assert checks.count() == 15 and checks.where("not passed").count() == 0
+    found = spark.read.parquet(f"{out}/marts/fct_image_detections").collect()
+    assert sorted((r["message_id"], r["image_category"]) for r in found) == [("1", "promotional"), ("2", "product_display"), ("4", "product_display")]
+
+
 def test_checks_can_stop_a_build(spark, tmp_path):
     raw = spark.createDataFrame([post("a", 1), post("b", 1)], POST)
     found = detections.raw_detections(spark.createDataFrame([run(1, "x/a/1.jpg")], RUN))
