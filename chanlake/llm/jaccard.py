@@ -34,6 +34,7 @@ LEAST_BITS = 1024  # parity bits of a small set; larger ones have as many as the
 COMMON_SHINGLES = 1_000_000  # most shingles that can count as common
 COUNTED_AT_ONCE = 4_000_000
 QUICK_ROUNDS = 2
+NO_ID = -(1 << 63)  # stands for a null doc_id
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -96,7 +97,7 @@ def cell_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """``doc_id, text``; null doc_ids become the smallest number."""
-    return docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text")
+    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
 
 
 def describe(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
@@ -303,4 +304,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     least = named.where("size > 0").groupBy("part").agg(F.min("doc_id").alias("least"))
     found = named.join(least, "part", "left")
     component = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"))
+    given = lambda number: F.nullif(number, F.lit(NO_ID))
+    return found.select(
+        given(F.col("doc_id")).alias("doc_id"), F.col("size").alias("n_shingles"), given(component).alias("component_id")
+    )

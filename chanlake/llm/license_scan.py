@@ -129,7 +129,7 @@ def scan(text: str, matchers: Sequence[Matcher]) -> tuple[int, list[dict]]:
         out.append(
             {"label": notice.label, "words": notice.words, "edits": edits, "first_word": first,
              "start": ends[first][0], "end": ends[last - 1][1]}
-        )
+        )
     return len(words), out
 
 

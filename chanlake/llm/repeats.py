@@ -250,9 +250,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     by strings of LENGTH bytes that also start elsewhere, in the same document
     or another. ``kept`` holds the other bytes, which may end inside a
     character. Null and short texts lose nothing. Rows that repeat a doc_id
-    must repeat its text, and count as the same document.
+    must repeat its text, and count as the same document. Rows without a
+    doc_id are compared with nothing and lose nothing.
     """
-    spans = repeated_spans(docs).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    spans = repeated_spans(docs.where("doc_id IS NOT NULL")).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
