@@ -220,6 +220,10 @@ def search_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     return search.search_hit_rate(read_table(spark, root, "api_requests"), _raw(spark, root))
 
 
+def product_mentions(spark: SparkSession, root: str) -> DataFrame:
+    return search.product_mentions(read_table(spark, root, "api_requests"), _raw(spark, root))
+
+
 def channel_daily_engagement(spark: SparkSession, root: str) -> DataFrame:
     return reports.channel_daily_engagement(_staged(spark, root))
 
