@@ -487,3 +487,24 @@ SELECT model_version,
        count(*) AS runs, count(DISTINCT replace(image_path, '\\', '/')) AS images
 FROM (SELECT *, [b.class_name FOR b IN coalesce(boxes, [])] AS cn FROM detector_runs WHERE error IS NULL)
 GROUP BY 1, 2"""
+
+TRENDING_TOKENS_SQL = f"""WITH {RAW_MESSAGES_CTE},
+posted AS (SELECT message_text, {_day(_ts('message_date'))} AS day FROM raw),
+toks AS (SELECT CAST(date_trunc('week', day) AS DATE) AS week_start,
+                unnest(regexp_extract_all(lower(message_text), '[\\pL\\pN_]+')) AS token
+         FROM posted WHERE day IS NOT NULL),
+c AS (SELECT week_start, token, count(*) AS count FROM toks WHERE length(token) >= 4 GROUP BY ALL),
+g AS (SELECT c.*, coalesce(before.count, 0) AS previous
+      FROM c LEFT JOIN c AS before ON before.token = c.token AND before.week_start = c.week_start - 7)
+SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start
+                                           ORDER BY count - previous DESC, count DESC, token) AS INTEGER) AS rank,
+       token, count, previous
+FROM g WHERE count > previous QUALIFY rank <= 10"""
+
+ENGAGEMENT_BY_IMAGE_CATEGORY_SQL = f"""{WITH_STAGED},
+shown AS (SELECT DISTINCT channel_name, message_id, image_category FROM ({BUILD_RAW_DETECTIONS_SQL}))
+SELECT stg.channel_name, image_category, count(*) AS posts,
+       avg(view_count)::DOUBLE AS avg_views, avg(forward_count)::DOUBLE AS avg_forwards
+FROM stg LEFT JOIN shown ON shown.channel_name = stg.channel_name
+                        AND shown.message_id = CAST(stg.message_id AS VARCHAR)
+GROUP BY stg.channel_name, image_category"""

@@ -38,6 +38,8 @@ CASES = {
     "search_messages": (jobs.search_messages, R.SEARCH_MESSAGES_SQL),
     "batch_search_requests": (jobs.batch_search_requests, R.BATCH_SEARCH_REQUESTS_SQL),
     "search_hit_rate": (jobs.search_hit_rate, R.SEARCH_HIT_RATE_SQL),
+    "trending_tokens": (jobs.trending_tokens, R.TRENDING_TOKENS_SQL),
+    "engagement_by_image_category": (jobs.engagement_by_image_category, R.ENGAGEMENT_BY_IMAGE_CATEGORY_SQL),
     "tokenize": (jobs.tokenize, R.TOKENIZE_SQL),
     "token_counts": (jobs.token_counts, R.TOKEN_COUNTS_SQL),
     "top_tokens": (jobs.top_tokens, R.TOP_TOKENS_SQL),
