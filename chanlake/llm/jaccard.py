@@ -7,6 +7,11 @@ difference of the sets. Two sets that are alike enough differ in at most D
 shingles: of any D + 1 cells of one, the other has one that is equal. Sets
 therefore meet in a join on D + 1 of their cells, within a band of sizes.
 
+All sets order their cells alike. Before the first cell that two sets share,
+every cell tells them apart, so sets meet only where what is left is enough for
+a link. Documents that share a frequent passage, and little else, have too many
+cells of their own in front of it.
+
 Sets that meet are compared by sketches of single parity bits, whose Hamming
 distance has the same bound, and then exactly.
 """
@@ -29,7 +34,7 @@ from chanlake.llm.words import shingle_sets
 # difference is then at most a seventh of the sum of their sizes.
 LEAST_PERCENT = 75
 BAND = 4  # a band holds sizes from a power of BAND to the next
-LEAST_CELLS = 4096  # a power of two, as BAND is; more than small sets need, so that few shingles share a cell
+CELLS_EACH = 256  # cells per shingle of a band's largest set, so that few shingles share a cell
 LEAST_BITS = 1024  # parity bits of a small set; larger ones have as many as their band's largest size
 COMMON_SHINGLES = 1_000_000  # most shingles that can count as common
 COUNTED_AT_ONCE = 4_000_000
@@ -63,13 +68,19 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
 
 
 def cell_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Join keys of a set (ascending): enough cells to meet every set that it may link with.
+    """Join keys of a set (ascending), each with its room and its need, as three rows.
+
+    The keys are enough cells to meet every set that it may link with. Cells
+    made of common shingles alone come last in an order that all sets share.
 
-    Cells made of common shingles alone come last in an order that all sets
-    share, so a passage of many documents brings few of them together.
+    Take the first key that two sets share. The other set lacks every shingle
+    that lies in front of it alone in a cell, but for those that it has in
+    cells with others. Room says what this leaves for an intersection, need
+    what a link takes: two linked sets share a key at which the room of each
+    is at least the need of the other.
     """
     size = len(shingles)
-    band, keys = band_of(size), []
+    band, found = band_of(size), [np.zeros((3, 0), np.int64)]
     # Linked sets of two bands meet in the band of the larger one.
     bands = [band] + [band + 1] * (100 * size >= LEAST_PERCENT * BAND ** (band + 1))
     if len(common):
@@ -83,16 +94,20 @@ def cell_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
         if not different:
             continue  # linked sets are equal, and have the same name
         # The leading bits of a shingle choose its cell, so ascending shingles lie cell by cell.
-        cells = max(BAND ** (number + 1), LEAST_CELLS)
+        cells = CELLS_EACH * BAND ** (number + 1)
         cell = shingles >> np.uint64(65 - cells.bit_length())
         cuts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
         value = np.bitwise_xor.reduceat(shingles, cuts)
         rare = ~np.logical_and.reduceat(frequent, cuts)
         key = mix64(value + cell[cuts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number))
         ranks = key >> np.uint64(1) | (~rare).astype(np.uint64) << np.uint64(63)
-        some = min(different + 1, len(key))
-        keys.append(key[np.argpartition(ranks, some - 1)[:some]])
-    return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+        first = np.argsort(ranks)[: different + 1]
+        alone = np.diff(cuts, append=size) == 1
+        in_front = np.cumsum(alone[first]) - alone[first]
+        room = 100 * size - (100 + LEAST_PERCENT) * in_front
+        need = LEAST_PERCENT * size - (100 + LEAST_PERCENT) * (size - int(alone.sum()))
+        found.append(np.stack([key[first].view(np.int64), room, np.full(len(first), need)]))
+    return np.concatenate(found, axis=1)
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -146,26 +161,30 @@ def describe(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
 
 def meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``key, name``: sets that share a key with another set."""
+    """``key, name, room, need``: sets that share a key with another set which they may link with."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in text_slices(batches):
-            keys, names = [], []
+            found, names = [], []
             for shingles in shingle_sets(batch.column(0)):
                 name = set_id(shingles)
                 if len(shingles) > 2 and name not in done:
                     done.add(name)  # copies meet nobody new
-                    keys.append(cell_keys(shingles, shared.value))
-                    names.append(np.full(len(keys[-1]), name))
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(names))], ["key", "name"])
-
-    rows = with_python(docs).select("text").mapInArrow(run, "key long, name long")
+                    found.append(cell_keys(shingles, shared.value))
+                    names.append(np.full(found[-1].shape[1], name))
+            if found:
+                key, room, need = np.concatenate(found, axis=1)
+                columns = [pa.array(key), pa.array(np.concatenate(names)), pa.array(room), pa.array(need)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "name", "room", "need"])
+
+    rows = with_python(docs).select("text").mapInArrow(run, "key long, name long, room long, need long")
     by_key = Window.partitionBy("key")
-    rows = rows.withColumn("least", F.min("name").over(by_key)).withColumn("most", F.max("name").over(by_key))
-    return rows.where("least <> most").select("key", "name").distinct()
+    for function, column in ((F.min, "name"), (F.max, "name"), (F.max, "room"), (F.min, "need")):
+        rows = rows.withColumn(f"{function.__name__}_{column}", function(column).over(by_key))
+    met = rows.where("min_name <> max_name and need <= max_room and min_need <= room")
+    return met.select("key", "name", "room", "need").distinct()
 
 
 def sets_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -194,7 +213,7 @@ def sets_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def close_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (``a, b``) that sizes and parity bits allow to link."""
+    """``a, b, apart``: pairs that sizes and parity bits allow to link, and how many bits differ."""
     for side in ("a", "b"):
         named = sketches.select(F.col("name").alias(side), F.col("size").alias(f"size_{side}"), F.col("bits").alias(f"bits_{side}"))
         pairs = pairs.join(named, side)
@@ -207,16 +226,16 @@ def close_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         fold = lambda i: F.aggregate(parts(i), F.lit(0).cast("long"), lambda x, at: x.bitwiseXOR(F.get(bits, at)))
         return F.when(F.size(bits) == words, F.col(bits)).otherwise(F.transform(places, fold))
 
-    apart = F.aggregate(
+    differing = F.aggregate(
         F.zip_with(folded("bits_a"), folded("bits_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
         F.lit(0),
         lambda total, n: total + n,
     )
     least, most = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     allowed = (100 * least >= LEAST_PERCENT * most) & (
-        apart * (100 + LEAST_PERCENT) <= (F.col("size_a") + F.col("size_b")) * (100 - LEAST_PERCENT)
+        F.col("apart") * (100 + LEAST_PERCENT) <= (F.col("size_a") + F.col("size_b")) * (100 - LEAST_PERCENT)
     )
-    return pairs.where(allowed).select("a", "b")
+    return pairs.withColumn("apart", differing).where(allowed).select("a", "b", "apart")
 
 
 class ExactCheck:
@@ -255,34 +274,36 @@ def _grouped(met: DataFrame, links: DataFrame | None) -> DataFrame:
     if links is None:
         return met.withColumn("part", F.col("name"))
     parts = connected_components(links).select(F.col("node").alias("name"), "component")
-    return met.join(parts, "name", "left").select("key", "name", F.coalesce("component", "name").alias("part"))
+    return met.join(parts, "name", "left").select("key", "name", "room", "need", F.coalesce("component", "name").alias("part"))
 
 
 def link_sets(docs: DataFrame, sets: DataFrame, met: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links that connect all sets which a chain of linked sets connects.
 
-    In quick rounds one set of each key stands for the others, and each set
-    tries one of those that may link with it; this connects large groups of
-    near copies without comparing all their pairs. The last round compares
-    every pair that meets and is not connected yet, so no link between
-    components is missed.
+    In quick rounds one set of each key stands for the others: that with the
+    most room to spare, which has the fewest shingles of its own and is nearest
+    to what the others are copies of. Each set tries the closest of those that
+    it meets; this connects large groups of near copies without comparing all
+    their pairs. The last round compares every pair that meets and is not
+    connected yet, so no link between components is missed.
     """
     check, links = ExactCheck(docs, sets), None
     for number in range(QUICK_ROUNDS):
         grouped = _grouped(met, links)
-        draw = F.struct(F.xxhash64(F.lit(number), "name").alias("draw"), "name", "part")
-        chosen = grouped.groupBy("key").agg(F.min(draw).alias("one"))
-        tries = grouped.join(chosen, "key").where(F.col("part") != F.col("one.part"))
+        to_spare = (F.col("room") - F.col("need")).alias("to_spare")
+        draw = F.struct(to_spare, F.xxhash64(F.lit(number), "name").alias("draw"), "name", "part", "room", "need")
+        chosen = grouped.groupBy("key").agg(F.max(draw).alias("one"))
+        tries = grouped.join(chosen, "key").where("part <> one.part and need <= one.room and one.need <= room")
         close = close_pairs(tries.select(F.col("name").alias("a"), F.col("one.name").alias("b")).distinct(), sketches)
-        new = check.links(close.groupBy("a").agg(F.min("b").alias("b")))
+        new = check.links(close.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b")))
         links = stored(new if links is None else links.unionByName(new), "set-links")
     grouped = stored(_grouped(met, links), "set-meetings")
     main = grouped.groupBy("key").agg(F.min("part").alias("main"), F.max("part").alias("last")).where("main <> last")
     open_keys = grouped.join(main.select("key", "main"), "key")
-    outside = open_keys.where(F.col("part") != F.col("main")).select("key", F.col("name").alias("a"), F.col("part").alias("part_a"))
-    rest = outside.join(open_keys.select("key", F.col("name").alias("b"), "part"), "key").where("part_a <> part")
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return stored(links.unionByName(check.links(close_pairs(rest, sketches))), "set-links")
+    outside = open_keys.where("part <> main").alias("x")
+    rest = outside.join(open_keys.alias("y"), "key").where("x.part <> y.part and x.need <= y.room and y.need <= x.room")
+    rest = rest.select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b")).distinct()
+    return stored(links.unionByName(check.links(close_pairs(rest, sketches).select("a", "b"))), "set-links")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import re
 
 import numpy as np
+import pytest
 
 from chanlake.llm import jaccard, quality, queries, repeats
 from tests.llm.tables import DOCUMENT_SCHEMA, documents, prose, write
@@ -35,13 +36,22 @@ def test_near_copies_match_all_pairs(spark, tmp_path):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
-def test_linked_sets_of_any_size_share_a_key():
+@pytest.mark.parametrize("cells_each", [1, jaccard.CELLS_EACH])
+def test_linked_sets_of_any_size_share_a_key(monkeypatch, cells_each):
+    monkeypatch.setattr(jaccard, "CELLS_EACH", cells_each)  # with one cell for each shingle, many share a cell
     random = np.random.default_rng(5)
-    for size in [3, 5, 15, 63, 200, 250, 255, 256, 800, 1023, 4000]:
-        larger = np.unique(random.integers(0, 1 << 63, size * 100 // 75, dtype=np.uint64) * np.uint64(2))
-        smaller = np.sort(random.permutation(larger)[:size])
-        keys = [jaccard.cell_keys(s, larger[:0]) for s in (smaller, larger)]
-        assert len(larger) == size or len(np.intersect1d(*keys)), size
+    for size in [3, 5, 7, 15, 63, 70, 200, 250, 255, 256, 800, 1023, 4000]:
+        for own in {0, size // 7, size // 4}:  # shingles of the smaller set that the larger one lacks
+            both = size - own
+            union = both * 100 // 75
+            drawn = random.permutation(np.unique(random.integers(0, 1 << 63, union, dtype=np.uint64) * np.uint64(2)))
+            smaller, larger = np.sort(drawn[:size]), np.sort(np.concatenate([drawn[:both], drawn[size:]]))
+            if len(smaller) < 3 or np.array_equal(smaller, larger):
+                continue
+            for common in (drawn[:0], np.sort(drawn[: both // 2]), np.sort(drawn[: both])):
+                (key, room, need), (other, other_room, other_need) = (jaccard.cell_keys(s, common) for s in (smaller, larger))
+                _, a, b = np.intersect1d(key, other, return_indices=True)
+                assert ((need[a] <= other_room[b]) & (other_need[b] <= room[a])).any(), (size, own, len(common))
 
 
 def test_repeated_passages_match_all_strings(spark, tmp_path):
