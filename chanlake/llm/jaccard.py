@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chanlake.llm.common import mix64, stored, text_slices, with_python
+from chanlake.llm.common import bitmap, mix64, stored, text_slices, with_python
 from chanlake.llm.components import connected_components
 from chanlake.llm.words import shingle_sets
 
@@ -194,14 +194,11 @@ def sets_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
     few other texts are cut into shingles.
     """
     slots = 1 << 24
-    marks = np.zeros(slots, bool)
     owners = sets.join(wanted, "name", "left_semi").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    hit = owners.select(F.pmod("doc_id", F.lit(slots)).cast("int").alias("slot")).distinct().toPandas()["slot"]
-    marks[hit.to_numpy(np.int64)] = True
-    packed = docs.sparkSession.sparkContext.broadcast(np.packbits(marks))
+    packed = docs.sparkSession.sparkContext.broadcast(bitmap(owners, "doc_id", slots))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.unpackbits(packed.value).astype(bool)
+        marks = np.unpackbits(packed.value, bitorder="little").astype(bool)
         marked = (b.filter(pa.array(marks[np.asarray(b.column(0)) % slots])) for b in batches)
         for batch in text_slices(marked):
             kept = {set_id(s): s.tobytes() for s in shingle_sets(batch.column(1))}

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chanlake.llm.common import mix64, stored, text_bytes, text_slices, with_python
+from chanlake.llm.common import bitmap, mix64, stored, text_bytes, text_slices, with_python
 from chanlake.llm.suffix_sort import same_as_previous, suffix_order
 from chanlake.llm.words import FACTOR, _power
 
@@ -83,10 +83,7 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["anchor", "times"])
 
     counts = with_python(docs).mapInArrow(run, "anchor long, times long").groupBy("anchor").agg(F.sum("times").alias("times"))
-    slots = counts.where("times > 1").select(F.pmod("anchor", F.lit(SLOTS)).cast("int").alias("slot")).distinct()
-    marks = np.zeros(SLOTS, bool)
-    marks[slots.toPandas()["slot"].to_numpy(np.int64)] = True
-    return np.packbits(marks)
+    return bitmap(counts.where("times > 1"), "anchor", SLOTS)
 
 
 def surroundings(docs: DataFrame, marks: np.ndarray) -> DataFrame:
@@ -105,7 +102,7 @@ def surroundings(docs: DataFrame, marks: np.ndarray) -> DataFrame:
             for doc_id, data in zip(ids, texts):
                 found, begin, end = anchors(data)
                 slot = (found % np.uint64(SLOTS)).astype(np.int64)
-                kept = np.flatnonzero(packed[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
+                kept = np.flatnonzero(packed[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
                 if not len(kept):
                     continue
                 found, begin, end = found[kept], begin[kept], end[kept]

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from chanlake.llm import jaccard, quality, queries, repeats
+from chanlake.llm import common, jaccard, quality, queries, repeats
 from tests.llm.tables import DOCUMENT_SCHEMA, documents, prose, write
 
 
@@ -138,3 +138,18 @@ def test_documents_are_scored_without_fetching_the_model(spark, monkeypatch):
     want = order((i, lang, perplexity(text, lang) if lang in tables else None) for i, text, lang in rows)
     assert [r[:2] for r in got] == [r[:2] for r in want]
     assert np.allclose([r[2] or 0 for r in got], [r[2] or 0 for r in want], rtol=1e-5)
+
+
+def test_bitmaps_are_built_without_fetching_rows(spark, monkeypatch):
+    numbers = [0, 1, 7, 8, 32767, 32768, 65535, 65536, -1, -65536, (1 << 63) - 1, -(1 << 63)]
+    rows = spark.createDataFrame([(n,) for n in numbers] * 2, "number long")
+
+    def refuse(*_):
+        raise AssertionError("the rows can be larger than the driver's memory")
+
+    monkeypatch.setattr(type(rows), "toPandas", refuse)
+    monkeypatch.setattr(type(rows), "collect", refuse)
+    marks = np.unpackbits(common.bitmap(rows, "number", 1 << 16), bitorder="little")
+    assert np.flatnonzero(marks).tolist() == sorted({n % (1 << 16) for n in numbers})
+    docs = spark.createDataFrame([(i, prose(5, 60)) for i in range(3)], "doc_id long, text string")
+    assert repeats.repeated_anchors(docs).any()
