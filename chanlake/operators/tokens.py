@@ -52,9 +52,15 @@ def _first_seen() -> F.Column:
 
 
 def token_counts(raw: DataFrame) -> DataFrame:
-    """Per token: occurrences and number of messages containing it."""
-    per_msg = _per_message(_long_tokens(raw))
-    return per_msg.groupBy("token").agg(F.sum("occ").alias("count"), F.count(F.lit(1)).alias("messages"))
+    """Per token: occurrences and number of messages containing it.
+
+    Each message lists its tokens twice, once with and once without
+    repetitions, so tasks hold one row per token and none per message.
+    """
+    words = raw.select(word_tokens("message_text").alias("words")).where("words IS NOT NULL")
+    lists = words.select(F.posexplode(F.array("words", F.array_distinct("words"))).alias("distinct", "words"))
+    toks = lists.select("distinct", F.explode("words").alias("token")).where(F.length("token") >= MIN_TOKEN_LENGTH)
+    return toks.groupBy("token").agg(F.sum(1 - F.col("distinct")).alias("count"), F.sum("distinct").alias("messages"))
 
 
 def _ranked_top(counts: DataFrame, k: int) -> DataFrame:
