@@ -37,3 +37,9 @@ def test_top_tokens_per_channel(spark):
         (None, 1, "mask", 2), (None, 2, "zinc", 1),
     }
     assert not groups_messages(got)
+
+
+def test_top_tokens_of_all_posts(spark):
+    got = tokens.top_tokens_full_corpus(posts(spark), k=3)
+    assert [tuple(r) for r in got.orderBy("rank").collect()] == [(1, "zinc", 2), (2, "lotion", 2), (3, "soap", 2)]
+    assert not groups_messages(got)
