@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chanlake.llm.common import bitmap, mix64, stored, text_slices, with_python
+from chanlake.functions.bitmaps import bitmap
+from chanlake.llm.common import mix64, stored, text_slices, with_python
 from chanlake.llm.components import connected_components
 from chanlake.llm.words import shingle_sets
 

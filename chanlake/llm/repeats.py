@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chanlake.llm.common import bitmap, mix64, stored, text_bytes, text_slices, with_python
+from chanlake.functions.bitmaps import bitmap
+from chanlake.llm.common import mix64, stored, text_bytes, text_slices, with_python
 from chanlake.llm.suffix_sort import same_as_previous, suffix_order
 from chanlake.llm.words import FACTOR, _power
 
