@@ -20,10 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chanlake.llm.common import stored, text_bytes, text_slices, unit_hash, with_python
+from chanlake.llm.common import stored, text_bytes, text_slices, with_python
 
 ORDER = 5
-MOST_TRUSTED = 200_000  # trusted documents of a language that its model is fitted on, about
 QUANTILE = 0.995
 MARGIN = 1.15  # over the quantile, which few documents may decide
 HELD_OUT = 5  # every fifth trusted document sets the thresholds and not the model
@@ -51,19 +50,16 @@ def grams(data: np.ndarray, starts: np.ndarray, order: int) -> tuple[np.ndarray,
     return out[whole], row[whole]
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = MOST_TRUSTED) -> DataFrame:
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, lang, fitted`` of documents labelled good and not toxic.
 
     ``fitted`` marks those that the model of their language is fitted on: all
-    that are not held out, or about ``most`` of them, chosen by hash.
+    that are not held out for its threshold.
     """
     good = labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0) & F.col("doc_id").isNotNull())
     known = docs.where("lang <> ''").select("doc_id", "lang").join(good.select("doc_id"), "doc_id", "left_semi").distinct()
     held_out = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(HELD_OUT)) == 0
-    known = stored(known.withColumn("held_out", held_out), "trusted")
-    sizes = known.where("not held_out").groupBy("lang").agg(F.count("*").alias("size"))
-    chosen = ~F.col("held_out") & (unit_hash(F.lit("fitted"), F.col("doc_id")) * F.col("size") < most)
-    return known.join(F.broadcast(sizes), "lang", "left").select("doc_id", "lang", F.coalesce(chosen, F.lit(False)).alias("fitted"))
+    return known.withColumn("fitted", ~held_out)
 
 
 def count_grams(docs: DataFrame) -> DataFrame:

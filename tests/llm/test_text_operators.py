@@ -8,7 +8,8 @@ import re
 import numpy as np
 import pytest
 
-from chanlake.llm import common, jaccard, quality, queries, repeats
+from chanlake.functions.bitmaps import bitmap
+from chanlake.llm import jaccard, quality, queries, repeats
 from tests.llm.tables import DOCUMENT_SCHEMA, documents, prose, write
 
 
@@ -99,10 +100,10 @@ def test_rare_languages_keep_their_trusted_documents(spark):
     rows = [(i, "en" if i < 2000 else "fr") for i in range(2040)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string")
     labels = spark.createDataFrame([(i, 1, 0) for i, _ in rows], "doc_id long, quality int, toxic int")
-    found = quality.trusted_documents(docs, labels, most=100).collect()
+    found = quality.trusted_documents(docs, labels).collect()
     assert len(found) == len(rows)
     fitted = {lang: sum(r["fitted"] for r in found if r["lang"] == lang) for lang in ("en", "fr")}
-    assert 60 < fitted["en"] < 140 and 24 <= fitted["fr"] < 40
+    assert 1560 < fitted["en"] < 1640 and 24 <= fitted["fr"] < 40
 
 
 def test_documents_are_scored_without_fetching_the_model(spark, monkeypatch):
@@ -149,7 +150,7 @@ def test_bitmaps_are_built_without_fetching_rows(spark, monkeypatch):
 
     monkeypatch.setattr(type(rows), "toPandas", refuse)
     monkeypatch.setattr(type(rows), "collect", refuse)
-    marks = np.unpackbits(common.bitmap(rows, "number", 1 << 16), bitorder="little")
+    marks = np.unpackbits(bitmap(rows, "number", 1 << 16), bitorder="little")
     assert np.flatnonzero(marks).tolist() == sorted({n % (1 << 16) for n in numbers})
     docs = spark.createDataFrame([(i, prose(5, 60)) for i in range(3)], "doc_id long, text string")
     assert repeats.repeated_anchors(docs).any()
