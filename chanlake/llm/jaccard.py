@@ -9,8 +9,9 @@ therefore meet in a join on D + 1 of their cells, within a band of sizes.
 
 All sets order their cells alike. Before the first cell that two sets share,
 every cell tells them apart, so sets meet only where what is left is enough for
-a link. Documents that share a frequent passage, and little else, have too many
-cells of their own in front of it.
+a link. Frequent cells come last, so documents that share a frequent passage,
+and little else, have too many cells of their own in front of it. Keys that the
+same sets share count as one.
 
 Sets that meet are compared by sketches of single parity bits, whose Hamming
 distance has the same bound, and then exactly.
@@ -37,7 +38,8 @@ LEAST_PERCENT = 75
 BAND = 4  # a band holds sizes from a power of BAND to the next
 CELLS_EACH = 256  # cells per shingle of a band's largest set, so that few shingles share a cell
 LEAST_BITS = 1024  # parity bits of a small set; larger ones have as many as their band's largest size
-COMMON_SHINGLES = 1_000_000  # most shingles that can count as common
+COMMON = 2, 16, 128  # times from which a shingle is common, more common and most common
+COMMON_SLOTS = 1 << 26  # of the bitmap that marks the shingles of each of these
 COUNTED_AT_ONCE = 4_000_000
 QUICK_ROUNDS = 2
 NO_ID = -(1 << 63)  # stands for a null doc_id
@@ -68,11 +70,12 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(counts.astype(np.uint8)).view(np.int64)
 
 
-def cell_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+def cell_keys(shingles: np.ndarray, *common: np.ndarray) -> np.ndarray:
     """Join keys of a set (ascending), each with its room and its need, as three rows.
 
-    The keys are enough cells to meet every set that it may link with. Cells
-    made of common shingles alone come last in an order that all sets share.
+    The keys are enough cells to meet every set that it may link with. The
+    more of the arrays ``common`` (ascending) hold all shingles of a cell, the
+    later it comes in an order that all sets share.
 
     Take the first key that two sets share. The other set lacks every shingle
     that lies in front of it alone in a cell, but for those that it has in
@@ -84,11 +87,10 @@ def cell_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     band, found = band_of(size), [np.zeros((3, 0), np.int64)]
     # Linked sets of two bands meet in the band of the larger one.
     bands = [band] + [band + 1] * (100 * size >= LEAST_PERCENT * BAND ** (band + 1))
-    if len(common):
-        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-        frequent = common[at] == shingles
-    else:
-        frequent = np.zeros(size, bool)
+    level = np.zeros(size, np.uint64)
+    for values in common:
+        if len(values):
+            level += values[np.minimum(np.searchsorted(values, shingles), len(values) - 1)] == shingles
     for number in bands:
         largest = min(size * 100 // LEAST_PERCENT, BAND ** (number + 1) - 1)
         different = most_different(size, largest)
@@ -99,9 +101,8 @@ def cell_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
         cell = shingles >> np.uint64(65 - cells.bit_length())
         cuts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
         value = np.bitwise_xor.reduceat(shingles, cuts)
-        rare = ~np.logical_and.reduceat(frequent, cuts)
         key = mix64(value + cell[cuts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number))
-        ranks = key >> np.uint64(1) | (~rare).astype(np.uint64) << np.uint64(63)
+        ranks = key >> np.uint64(2) | np.minimum.reduceat(level, cuts) << np.uint64(62)
         first = np.argsort(ranks)[: different + 1]
         alone = np.diff(cuts, append=size) == 1
         in_front = np.cumsum(alone[first]) - alone[first]
@@ -116,12 +117,11 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
 
 
-def describe(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Per document, the size, name and parity bits of its set; and the common shingles.
+def describe(docs: DataFrame) -> tuple[DataFrame, list[np.ndarray]]:
+    """Per document, the size, name and parity bits of its set; and bitmaps of the common shingles.
 
-    A task counts its shingles and passes on those that it saw twice. Common
-    are those that remain with at least a millionth of all shingles, so there
-    are never more than COMMON_SHINGLES.
+    A task counts its shingles and passes on those that it saw twice. Each
+    bitmap marks those that remain with at least as many times as COMMON says.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,14 +155,22 @@ def describe(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     names = ["doc_id", "size", "name", "bits"]
     found = stored(with_python(_numbered(docs)).mapInArrow(run, "doc_id long, size long, name long, bits array<long>"), "shingle-sets")
     sets = found.where("bits is not null")
-    total = sets.agg(F.sum("size")).head()[0] or 0
-    often = found.where("bits is null").groupBy("name").agg(F.sum("size").alias("times"))
-    often = often.where(F.col("times") >= max(32, total // COMMON_SHINGLES)).select("name").toPandas()["name"]
-    return sets, np.sort(often.to_numpy(np.int64).view(np.uint64))
+    often = stored(found.where("bits is null").groupBy("name").agg(F.sum("size").alias("times")), "common-shingles")
+    return sets, [bitmap(often.where(F.col("times") >= times), "name", COMMON_SLOTS) for times in COMMON]
 
 
-def meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``key, name, room, need``: sets that share a key with another set which they may link with."""
+def _marked(shingles: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The shingles that a bitmap marks."""
+    slot = (shingles % np.uint64(COMMON_SLOTS)).astype(np.int64)
+    return shingles[marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1]
+
+
+def meetings(docs: DataFrame, common: list[np.ndarray]) -> DataFrame:
+    """``key, name, room, need``: sets that share a key with another set which they may link with.
+
+    Sets that share a passage share many keys. Those that the same sets have
+    become one, at which each has the most room and the least need of all.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +181,7 @@ def meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 name = set_id(shingles)
                 if len(shingles) > 2 and name not in done:
                     done.add(name)  # copies meet nobody new
-                    found.append(cell_keys(shingles, shared.value))
+                    found.append(cell_keys(shingles, *(_marked(shingles, marks) for marks in shared.value)))
                     names.append(np.full(found[-1].shape[1], name))
             if found:
                 key, room, need = np.concatenate(found, axis=1)
@@ -184,8 +192,11 @@ def meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
     by_key = Window.partitionBy("key")
     for function, column in ((F.min, "name"), (F.max, "name"), (F.max, "room"), (F.min, "need")):
         rows = rows.withColumn(f"{function.__name__}_{column}", function(column).over(by_key))
+    # Names are hashes: the upper bits of their sum tell groups of sets apart, and cannot overflow.
+    rows = rows.withColumn("total", F.sum(F.shiftright("name", 28)).over(by_key))
     met = rows.where("min_name <> max_name and need <= max_room and min_need <= room")
-    return met.select("key", "name", "room", "need").distinct()
+    met = met.withColumn("key", F.xxhash64("min_name", "max_name", "total"))
+    return met.groupBy("key", "name").agg(F.max("room").alias("room"), F.min("need").alias("need"))
 
 
 def sets_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -55,6 +55,14 @@ def test_linked_sets_of_any_size_share_a_key(monkeypatch, cells_each):
                 assert ((need[a] <= other_room[b]) & (other_need[b] <= room[a])).any(), (size, own, len(common))
 
 
+def test_sets_meet_for_more_than_a_shared_passage_and_only_once(spark):
+    passage, copied = prose(600, 60), prose(601, 200)
+    texts = [prose(610 + i, 240) + passage for i in range(20)] + [copied, copied + "changed"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    met = jaccard.meetings(docs, jaccard.describe(docs)[1]).collect()
+    assert len(met) == len({r["name"] for r in met}) == 2  # the two copies, at one key
+
+
 def test_repeated_passages_match_all_strings(spark, tmp_path):
     docs = documents()
     shared = prose(7, 60)
