@@ -1,11 +1,14 @@
-"""Remove passages that occur anywhere else, by suffix arrays.
+"""Remove passages that occur anywhere else, by suffix sorting.
 
 Every string of LENGTH bytes holds an anchor, a short string chosen by the
 bytes around it alone, so equal strings hold equal anchors. Only the
-surroundings of anchors that occur twice can repeat. Those are gathered by
-anchor, and their suffixes are sorted; neighbours in that order with LENGTH
-bytes in common are the repeated strings. Anchors with too many surroundings
-for one task have their strings spread by hash instead.
+surroundings of anchors that occur twice can repeat. Surroundings that are
+found at two places repeat throughout, which their names tell. Bytes are
+gathered only for anchors that also have surroundings of their own. These are
+laid below each other, anchor under anchor, and their suffixes are sorted
+column by column; neighbours in that order with LENGTH bytes in common are the
+repeated strings. Anchors with too many surroundings for one task have their
+strings spread by hash instead.
 """
 
 from __future__ import annotations
@@ -19,13 +22,13 @@ from pyspark.sql import functions as F
 
 from chanlake.functions.bitmaps import bitmap
 from chanlake.llm.common import mix64, stored, text_bytes, text_slices, with_python
-from chanlake.llm.suffix_sort import same_as_previous, suffix_order
+from chanlake.llm.suffix_sort import shared_strings
 from chanlake.llm.words import FACTOR, _power
 
 LENGTH = 200  # bytes; a multiple of eight
 ANCHOR = 32
 WINDOW = LENGTH - ANCHOR + 1
-PACK_BYTES = 1_000_000  # text whose suffixes are sorted together
+PACK_BYTES = 8_000_000  # surroundings of one anchor whose suffixes are sorted together
 VALUES = np.random.default_rng(77).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SLOTS = 1 << 26
 
@@ -52,21 +55,25 @@ def _hash(total: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix64((total[end] - total[begin]) * back[begin] + (end - begin).astype(np.uint64))
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, begin and end: the anchors of a text, with all strings of LENGTH bytes around them.
+def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of the anchors of a text.
 
     An anchor has the smallest hash in some window of WINDOW places.
     """
     if len(data) < LENGTH:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     total = _totals(data)
-    places = np.arange(len(data) - ANCHOR + 1)
-    hashes = _hash(total, places, places + ANCHOR)
+    back = _power(pow(FACTOR, -1, 1 << 64), len(data) - ANCHOR + 1)
+    hashes = mix64((total[ANCHOR:] - total[:-ANCHOR]) * back + np.uint64(ANCHOR))
     least = _sliding(hashes, WINDOW, np.minimum)
     edge = np.zeros(WINDOW - 1, np.uint64)
     chosen = np.flatnonzero(hashes == _sliding(np.concatenate([edge, least, edge]), WINDOW, np.maximum))
-    begin, end = np.maximum(chosen + ANCHOR - LENGTH, 0), np.minimum(chosen + LENGTH, len(data))
-    return hashes[chosen], begin, end
+    return hashes[chosen], chosen
+
+
+def _around(at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of all strings of LENGTH bytes that hold the anchors at some places of a text."""
+    return np.maximum(at + ANCHOR - LENGTH, 0), np.minimum(at + LENGTH, size)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
@@ -87,147 +94,148 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
     return bitmap(counts.where("times > 1"), "anchor", SLOTS)
 
 
-def surroundings(docs: DataFrame, marks: np.ndarray) -> DataFrame:
-    """``anchor, part, doc_id, begin, bytes`` for each marked anchor.
+def _marked(numbers: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Whether a bitmap marks each number."""
+    slot = (numbers % np.uint64(SLOTS)).astype(np.int64)
+    return marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
 
-    ``part`` names the bytes around the anchor. A task passes on the bytes
-    themselves for the first anchor that has them; for others they are null.
-    """
+
+def _place(doc_id: np.ndarray | int, begin: np.ndarray) -> np.ndarray:
+    """One number for a place in a document."""
+    return mix64(mix64(np.atleast_1d(np.asarray(doc_id, np.int64)).view(np.uint64) + np.uint64(1)) + begin.astype(np.uint64))
+
+
+def surroundings(docs: DataFrame, marks: np.ndarray) -> DataFrame:
+    """``anchor, part, place, doc_id, begin, size`` for each marked anchor; ``part`` names the bytes around it."""
     shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = shared.value
         for ids, texts in _texts(batches):
-            columns: list[list] = [[], [], [], [], []]
-            done: set[tuple[int, int]] = set()
+            rows = []
             for doc_id, data in zip(ids, texts):
-                found, begin, end = anchors(data)
-                slot = (found % np.uint64(SLOTS)).astype(np.int64)
-                kept = np.flatnonzero(packed[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
-                if not len(kept):
-                    continue
-                found, begin, end = found[kept], begin[kept], end[kept]
-                part = _hash(_totals(data), begin, end)
-                for key, a, b in zip(part.tolist(), begin.tolist(), end.tolist()):
-                    columns[4].append(None if key in done else data[a:b].tobytes())
-                    done.add(key)
-                columns[0].append(found.view(np.int64))
-                columns[1].append(part.view(np.int64))
-                columns[2].append(np.full(len(kept), doc_id))
-                columns[3].append(begin)
-            if columns[0]:
-                numbers = [pa.array(np.concatenate(c)) for c in columns[:4]]
-                yield pa.RecordBatch.from_arrays([*numbers, pa.array(columns[4], pa.binary())], names)
-
-    names = ["anchor", "part", "doc_id", "begin", "bytes"]
-    return with_python(docs).mapInArrow(run, "anchor long, part long, doc_id long, begin long, bytes binary")
+                found, at = anchors(data)
+                kept = np.flatnonzero(_marked(found, shared.value))
+                if len(kept):
+                    begin, end = _around(at[kept], len(data))
+                    part = _hash(_totals(data), begin, end)
+                    numbers = found[kept], part, _place(doc_id, begin), np.full(len(kept), doc_id), begin, end - begin
+                    rows.append(np.stack([n.view(np.int64) for n in numbers]))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(rows, axis=1)], names)
 
+    names = ["anchor", "part", "place", "doc_id", "begin", "size"]
+    return with_python(docs).mapInArrow(run, ", ".join(f"{n} long" for n in names))
 
-def _repeated(table: pa.Table) -> pa.Table:
-    """``anchor, part, first, last``: where strings of LENGTH bytes repeat within a pack.
 
-    A part that occurs twice or more enters the sort twice, at its first and
-    its last place; a string repeats if it lies at two different places.
-    """
-    rows = table.to_pydict()
-    size = np.array([len(b) for b in rows["bytes"]])
-    twice = np.flatnonzero(np.array(rows["times"]) > 1)
-    row = np.concatenate([np.arange(len(size)), twice])
-    places = [rows["least"][i] for i in range(len(size))] + [rows["most"][i] for i in twice]
-    origin = np.array([p["doc_id"] for p in places]).astype(np.uint64)
-    origin = mix64(origin + np.uint64(1)) + np.array([p["begin"] for p in places]).astype(np.uint64)
-    text = np.frombuffer(b"".join(rows["bytes"][i] for i in row), np.uint8)
-    starts = np.concatenate([[0], np.cumsum(size[row])])
-    piece = np.repeat(np.arange(len(row)), size[row])
-    order = suffix_order(text, LENGTH)
-    order = order[order + LENGTH <= starts[piece[order] + 1]]
-    if not len(order):
-        return pa.table({k: pa.array([], pa.int64()) for k in ("anchor", "part", "first", "last")})
-    runs = np.flatnonzero(~same_as_previous(text, order, LENGTH))
-    place = origin[piece[order]] + (order - starts[piece[order]]).astype(np.uint64)
-    several = np.minimum.reduceat(place, runs) != np.maximum.reduceat(place, runs)
-    found = order[np.repeat(several, np.diff(runs, append=len(order)))]
-    # Strings that overlap or touch make one removed stretch of their part.
-    spots = np.unique(row[piece[found]].astype(np.int64) << 32 | (found - starts[piece[found]]))
-    if not len(spots):
-        return pa.table({k: pa.array([], pa.int64()) for k in ("anchor", "part", "first", "last")})
-    heads = np.flatnonzero(np.diff(spots, prepend=-LENGTH - 1) > LENGTH)
-    tails = np.append(heads[1:] - 1, len(spots) - 1)
-    owner, low = spots[heads] >> 32, (1 << 32) - 1
-    return pa.table(
-        {
-            "anchor": pa.array(np.array(rows["anchor"])[owner]),
-            "part": pa.array(np.array(rows["part"])[owner]),
-            "first": pa.array(spots[heads] & low),
-            "last": pa.array((spots[tails] & low) + LENGTH),
-        }
-    )
+def surrounding_bytes(docs: DataFrame, marks: np.ndarray, places: np.ndarray) -> DataFrame:
+    """``anchor, doc_id, at, begin, bytes``: marked anchors, and the bytes around them, where these begin at marked places."""
+    shared = docs.sparkSession.sparkContext.broadcast((marks, places))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in _texts(batches):
+            rows, pieces = [], []
+            for doc_id, data in zip(ids, texts):
+                found, at = anchors(data)
+                begin, end = _around(at, len(data))
+                kept = np.flatnonzero(_marked(found, shared.value[0]) & _marked(_place(doc_id, begin), shared.value[1]))
+                if len(kept):
+                    begin, end = begin[kept], end[kept]
+                    rows.append(np.stack([found[kept].view(np.int64), np.full(len(kept), doc_id), at[kept], begin]))
+                    pieces += [data[a:b].tobytes() for a, b in zip(begin.tolist(), end.tolist())]
+            if rows:
+                numbers = [pa.array(c) for c in np.concatenate(rows, axis=1)]
+                yield pa.RecordBatch.from_arrays([*numbers, pa.array(pieces, pa.binary())], names)
+
+    names = ["anchor", "doc_id", "at", "begin", "bytes"]
+    return with_python(docs).mapInArrow(run, "anchor long, doc_id long, at long, begin long, bytes binary")
 
-def spread_strings(parts: DataFrame) -> DataFrame:
-    """``anchor, part, first, last`` like _repeated, for anchors with any number of surroundings.
+
+def _repeated(table: pa.Table) -> pa.Table:
+    """``doc_id, first, last``: where strings of LENGTH bytes repeat within a pack.
+
+    All repeated strings of some surroundings hold their anchor, and so make one stretch.
+    """
+    places = np.stack([np.asarray(table["doc_id"]), np.asarray(table["at"])])
+    # Rows that repeat a document are no second place.
+    table = table.take(pa.array(np.unique(places, axis=1, return_index=True)[1]))
+    doc_id, at, begin = (np.asarray(table[c]) for c in ("doc_id", "at", "begin"))
+    data, starts = text_bytes(table["bytes"])
+    first = LENGTH - ANCHOR - (at - begin)
+    end = first + np.diff(starts)
+    rows = np.zeros((len(at), 2 * LENGTH - ANCHOR), np.uint8)
+    for row, a, b, start, stop in zip(rows, first.tolist(), end.tolist(), starts[:-1].tolist(), starts[1:].tolist()):
+        row[a:b] = data[start:stop]
+    low, high = shared_strings(np.ascontiguousarray(rows.T), first, end, LENGTH)
+    found = np.flatnonzero(low >= 0)
+    origin = (begin - first)[found]
+    return pa.table({"doc_id": doc_id[found], "first": origin + low[found], "last": origin + high[found] + LENGTH})
+
+
+def spread_strings(rows: DataFrame) -> DataFrame:
+    """``doc_id, first, last`` like _repeated, for anchors with any number of surroundings.
 
     Each string of LENGTH bytes is counted under its own hash, with partial
-    counts before the shuffle. All strings of a part hold its anchor, so the
-    repeated ones make one stretch.
+    counts before the shuffle.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "bytes"):
-            data, starts = text_bytes(batch.column(2))
-            several = np.maximum(np.diff(starts) - LENGTH + 1, 0)
+            data, starts = text_bytes(batch.column(3))
+            several = np.diff(starts) - LENGTH + 1
             row = np.repeat(np.arange(len(several)), several)
-            first = np.arange(len(row)) - (np.cumsum(several) - several)[row]
-            begin = starts[row] + first
-            columns = [np.asarray(batch.column(i))[row] for i in (0, 1)]
-            columns += [_hash(_totals(data), begin, begin + LENGTH).view(np.int64), first]
-            for i in (3, 5):
-                doc_id, place = (np.asarray(batch.column(c)) for c in (i, i + 1))
-                origin = mix64(doc_id.astype(np.uint64) + np.uint64(1)) + place.astype(np.uint64)
-                columns.append((origin[row] + first.astype(np.uint64)).view(np.int64))
+            offset = np.arange(len(row)) - (np.cumsum(several) - several)[row]
+            string = _hash(_totals(data), starts[row] + offset, starts[row] + offset + LENGTH).view(np.int64)
+            doc_id, at, begin = (np.asarray(batch.column(i))[row] for i in range(3))
+            columns = string, _place(doc_id, begin + offset).view(np.int64), doc_id, at, begin + offset
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    names = ["anchor", "part", "string", "first", "place", "other"]
-    flat = with_python(parts).select("anchor", "part", "bytes", "least.doc_id", "least.begin", "most.doc_id", "most.begin")
-    flat = flat.toDF("anchor", "part", "bytes", "least_id", "least_begin", "most_id", "most_begin")
-    strings = flat.mapInArrow(run, ", ".join(f"{n} long" for n in names))
-    places = strings.groupBy("anchor", "string").agg(
-        F.min(F.least("place", "other")).alias("low"), F.max(F.greatest("place", "other")).alias("high")
-    )
-    found = strings.join(places.where("low <> high").select("anchor", "string"), ["anchor", "string"], "left_semi")
-    return found.groupBy("anchor", "part").agg(F.min("first").alias("first"), (F.max("first") + LENGTH).alias("last"))
+    names = ["string", "place", "doc_id", "at", "first"]
+    strings = with_python(rows).select("doc_id", "at", "begin", "bytes").mapInArrow(run, ", ".join(f"{n} long" for n in names))
+    places = strings.groupBy("string").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    found = strings.join(places.where("low <> high").select("string"), "string", "left_semi")
+    stretches = found.groupBy("doc_id", "at").agg(F.min("first").alias("first"), (F.max("first") + LENGTH).alias("last"))
+    return stretches.select("doc_id", "first", "last")
+
 
+def split_common(parts: DataFrame, sizes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Surroundings of anchors that fit a pack, and those of all others.
 
-def split_common(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Surroundings of anchors that fit a pack, with anchors that occur once left out, and those of all others."""
-    sizes = parts.groupBy("anchor").agg(F.sum("times").alias("all"), F.sum(F.octet_length("bytes")).alias("size"))
-    sizes = stored(sizes.where("all > 1"), "anchor-sizes")
-    few = parts.join(sizes.where(F.col("size") <= PACK_BYTES).select("anchor"), "anchor")
+    ``sizes`` (``anchor, size``) tells how many bytes lie around each anchor; by default they are counted.
+    """
+    if sizes is None:
+        sizes = parts.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("size"))
     # There is at most one such anchor for each PACK_BYTES of surroundings.
     common = F.broadcast(sizes.where(F.col("size") > PACK_BYTES).select("anchor"))
-    return few, parts.join(common, "anchor")
+    return parts.join(common, "anchor", "left_anti"), parts.join(common, "anchor", "left_semi")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, first, last``: stretches of bytes covered by repeated strings, which may overlap."""
     docs = docs.select("doc_id", "text").where(F.octet_length("text") >= LENGTH)
     found = stored(surroundings(docs, repeated_anchors(docs)), "anchor-surroundings")
-    place = F.struct("doc_id", "begin")
     parts = found.groupBy("anchor", "part").agg(
-        F.count("*").alias("times"), F.min(place).alias("least"), F.max(place).alias("most"), F.max("bytes").alias("bytes")
+        F.min("place").alias("least"), F.max("place").alias("most"), F.max("size").alias("size")
     )
     parts = stored(parts, "distinct-surroundings")
-    parts, common = split_common(parts)
-    packs = (parts.agg(F.sum(F.octet_length("bytes"))).head()[0] or 0) * 2 // PACK_BYTES + 1
+    whole = found.join(parts.where("least <> most").select("part"), "part", "left_semi")
+    spans = whole.select("doc_id", F.col("begin").alias("first"), (F.col("begin") + F.col("size")).alias("last"))
+    # Other surroundings repeat in part at most, and only if their anchor has several.
+    sizes = parts.groupBy("anchor").agg(
+        F.sum("size").alias("size"), F.count("*").alias("several"), F.count_if(F.col("least") == F.col("most")).alias("single")
+    )
+    sizes = stored(sizes.where("several > 1 and single > 0").select("anchor", "size"), "anchor-sizes")
+    size, largest = sizes.agg(F.sum("size"), F.max("size")).head()
+    if not size:
+        return spans
+    places = parts.select(F.explode(F.array("least", "most")).alias("place"))
+    few, common = split_common(surrounding_bytes(docs, bitmap(sizes, "anchor", SLOTS), bitmap(places, "place", SLOTS)), sizes)
 
     def run(table: pa.Table) -> pa.Table:
         return _repeated(table)
 
-    packed = with_python(parts).withColumn("pack", F.pmod("anchor", F.lit(packs)))
-    spans = packed.groupBy("pack").applyInArrow(run, "anchor long, part long, first long, last long")
-    spans = spans.unionByName(spread_strings(common))
-    placed = found.select("anchor", "part", "doc_id", "begin").join(spans, ["anchor", "part"])
-    return placed.select("doc_id", (F.col("begin") + F.col("first")).alias("first"), (F.col("begin") + F.col("last")).alias("last"))
+    packed = few.withColumn("pack", F.pmod("anchor", F.lit(size * 2 // PACK_BYTES + 1)))
+    spans = spans.unionByName(packed.groupBy("pack").applyInArrow(run, "doc_id long, first long, last long"))
+    return spans.unionByName(spread_strings(common)) if largest > PACK_BYTES else spans
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -251,7 +259,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     must repeat its text, and count as the same document. Rows without a
     doc_id are compared with nothing and lose nothing.
     """
-    spans = repeated_spans(docs.where("doc_id IS NOT NULL")).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    spans = repeated_spans(docs.where("doc_id IS NOT NULL")).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

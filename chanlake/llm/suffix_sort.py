@@ -1,8 +1,7 @@
-"""Two-stage suffix sorting of a piece of text, to a fixed depth.
+"""Suffix sorting of pieces of text that lie below each other, column by column.
 
-Suffixes smaller than their successors are sorted directly. Each of the
-others is one byte in front of a suffix that comes earlier in the order, so a
-scan over the buckets of first bytes puts them into place.
+The suffixes that start in one column are those of the next column with a byte
+in front. A stable sort by that byte therefore puts them in order.
 """
 
 from __future__ import annotations
@@ -10,93 +9,31 @@ from __future__ import annotations
 import numpy as np
 
 
-def _eight_bytes(text: np.ndarray) -> np.ndarray:
-    """At each place, the next eight bytes as a number that sorts as they do."""
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    out = np.zeros(len(text), np.uint64)
-    for i in range(8):
-        out = out << np.uint64(8) | padded[i : i + len(text)].astype(np.uint64)
-    return out
+def shared_strings(columns: np.ndarray, first: np.ndarray, end: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last column in which each row has a string that another row has there too, or -1.
 
-
-def smaller_than_next(text: np.ndarray) -> np.ndarray:
-    """Whether each suffix is smaller than the one that starts a byte later."""
-    after = text[1:].astype(np.int16)
-    step = np.append(np.sign(after - text[:-1]), -1)
-    # In a run of equal bytes, the byte after the run decides.
-    decides = np.where(step != 0, np.arange(len(text)), len(text))
-    return step[np.minimum.accumulate(decides[::-1])[::-1]] > 0
-
-
-def _sort_directly(places: np.ndarray, eight: np.ndarray, depth: int) -> np.ndarray:
-    """Order suffixes by their first ``depth`` bytes, eight at a time where they still tie."""
-    eight = np.concatenate([eight, np.zeros(depth + 8, np.uint64)])
-    places = places[np.argsort(eight[places], kind="stable")]
-    new = np.ones(len(places), bool)
-    new[1:] = eight[places[1:]] != eight[places[:-1]]
-    for offset in range(8, depth, 8):
-        tied = ~new
-        tied[:-1] |= ~new[1:]
-        tied = np.flatnonzero(tied)
-        if not len(tied):
-            break
-        group = np.cumsum(new)[tied]
-        key = eight[places[tied] + offset]
-        order = np.lexsort((key, group))
-        places[tied] = places[tied][order]
-        key = key[order]
-        split = np.zeros(len(tied), bool)
-        split[1:] = (key[1:] != key[:-1]) & (group[1:] == group[:-1])
-        new[tied] |= split
-    return places
-
-
-def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes, ordered by at least their first ``depth`` bytes."""
-    if not len(text):
-        return np.zeros(0, np.int64)
-    small = smaller_than_next(text)
-    direct = _sort_directly(np.flatnonzero(small), _eight_bytes(text), depth)
-    cuts = np.searchsorted(text[direct], np.arange(257))
-    induced: list[list[np.ndarray]] = [[] for _ in range(256)]
-    induced[text[-1]].append(np.array([len(text) - 1]))
-    out = []
-
-    def scan(found: np.ndarray, byte: int) -> np.ndarray:
-        """Put the suffixes one byte in front of ``found`` into their buckets."""
-        out.append(found)
-        before = found[found > 0] - 1
-        before = before[~small[before]]
-        first = text[before]
-        order = np.argsort(first, kind="stable")
-        before, first = before[order], first[order]
-        values, begins = np.unique(first, return_index=True)
-        here = before[:0]
-        for value, part in zip(values.tolist(), np.split(before, begins[1:])):
-            if value == byte:
-                here = part
-            else:
-                induced[value].append(part)
-        return here
-
-    for byte in range(256):
-        found = np.concatenate(induced[byte]) if induced[byte] else direct[:0]
-        while len(found):
-            found = scan(found, byte)
-        if cuts[byte] < cuts[byte + 1]:
-            scan(direct[cuts[byte] : cuts[byte + 1]], byte)
-    return np.concatenate(out)
-
-
-def same_as_previous(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
-    """Whether each suffix of an order has ``depth`` bytes in common with the one before it.
-
-    ``depth`` is a multiple of eight, and every suffix has that many bytes.
+    ``columns`` holds the bytes of all rows, column by column. A row has bytes
+    from column ``first`` up to column ``end``; strings are ``length`` long.
     """
-    eight = _eight_bytes(text)
-    same = np.zeros(len(order), bool)
-    left = np.arange(1, len(order))
-    for offset in range(0, depth, 8):
-        left = left[eight[order[left] + offset] == eight[order[left - 1] + offset]]
-    same[left] = True
-    return same
+    width, count = columns.shape
+    order = np.arange(count)
+    # How many bytes each suffix has in common with the one before it; the last entry is no suffix.
+    common = np.zeros(count + 1, np.int16)
+    low, high = np.full(count, -1), np.full(count, -1)
+    for column in range(width - 1, -1, -1):
+        byte = columns[column][order]
+        moved = np.argsort(byte, kind="stable")
+        byte, order = byte[moved], order[moved]
+        # Two suffixes share what all those share that lay between them.
+        between = np.minimum.reduceat(common, moved + 1)[:-1]
+        common[1:-1] = np.where(byte[1:] == byte[:-1], between + 1, 0)
+        tied = common[:-1] >= length
+        if not tied.any():
+            continue
+        inside = (first[order] <= column) & (column + length <= end[order])
+        cuts = np.flatnonzero(~tied)
+        several = np.add.reduceat(inside.astype(np.int64), cuts) > 1
+        found = order[inside & np.repeat(several, np.diff(cuts, append=count))]
+        low[found] = column
+        high[found] = np.maximum(high[found], column)
+    return low, high

@@ -10,6 +10,7 @@ import pytest
 
 from chanlake.functions.bitmaps import bitmap
 from chanlake.llm import jaccard, quality, queries, repeats
+from chanlake.llm.suffix_sort import shared_strings
 from tests.llm.tables import DOCUMENT_SCHEMA, documents, prose, write
 
 
@@ -93,6 +94,29 @@ def test_surroundings_of_a_common_anchor_are_spread(spark, monkeypatch, tmp_path
     test_repeated_passages_match_all_strings(spark, tmp_path)
 
 
+def test_copies_are_removed_without_gathering_their_bytes(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("surroundings that are equal throughout need no sorting")
+
+    monkeypatch.setattr(repeats, "surrounding_bytes", refuse)
+    docs = spark.createDataFrame([(i, prose(i % 4, 90)) for i in range(12)] + [(20, prose(20, 90))], "doc_id long, text string")
+    kept = {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()}
+    assert kept.pop(20) == prose(20, 90).encode() and set(kept.values()) == {b""}
+
+
+def test_shared_strings_match_all_pairs():
+    random = np.random.default_rng(5)
+    rows = random.integers(0, 2, (60, 40)).astype(np.uint8)
+    first, end = random.integers(0, 8, 60), random.integers(30, 41, 60)
+    low, high = shared_strings(np.ascontiguousarray(rows.T), first, end, 8)
+    for i in range(60):
+        found = [
+            at for at in range(first[i], end[i] - 7)
+            if any(j != i and first[j] <= at <= end[j] - 8 and (rows[i, at : at + 8] == rows[j, at : at + 8]).all() for j in range(60))
+        ]
+        assert (low[i], high[i]) == ((found[0], found[-1]) if found else (-1, -1))
+
+
 def test_classifier_keeps_text_like_the_trusted(spark):
     rows = [(i, prose(i, 80), "en") for i in range(60)]
     rows += [(100 + i, re.sub(r"\s", "&&% ", prose(i, 80)), "en") for i in range(10)]
