@@ -65,15 +65,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[starts[0] : starts[-1]], starts - starts[0]
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about SLICE_BYTES of text, or one row."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, or one row."""
     at = None
     for batch in batches:
         at = batch.schema.get_field_index(column) if at is None else at
         starts = text_bytes(batch.column(at))[1]
         begin = 0
         while begin < batch.num_rows:
-            end = int(np.searchsorted(starts, starts[begin] + SLICE_BYTES, "right")) - 1
+            end = int(np.searchsorted(starts, starts[begin] + size, "right")) - 1
             end = min(max(end, begin + 1), batch.num_rows)
             yield batch.slice(begin, end - begin)
             begin = end

@@ -41,6 +41,7 @@ LEAST_BITS = 1024  # parity bits of a small set; larger ones have as many as the
 COMMON = 2, 16, 128  # times from which a shingle is common, more common and most common
 COMMON_SLOTS = 1 << 26  # of the bitmap that marks the shingles of each of these
 COUNTED_AT_ONCE = 4_000_000
+SLICE_BYTES = 500_000  # text handled at once: hashes take many times its size, in every task of an executor
 QUICK_ROUNDS = 2
 NO_ID = -(1 << 63)  # stands for a null doc_id
 
@@ -112,6 +113,19 @@ def cell_keys(shingles: np.ndarray, *common: np.ndarray) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
+def repeated_values(seen: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Values that occur more than once in some arrays, and how often.
+
+    Empties the list and sorts in place, so that few copies of the values are in memory at once.
+    """
+    values = np.concatenate(seen)
+    seen.clear()
+    values.sort()
+    same = np.concatenate([[False], values[1:] == values[:-1], [False]])
+    begins, ends = np.flatnonzero(same[1:] & ~same[:-1]), np.flatnonzero(same[:-1] & ~same[1:])
+    return values[begins], ends - begins + 1
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """``doc_id, text``; null doc_ids become the smallest number."""
     return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
@@ -126,15 +140,15 @@ def describe(docs: DataFrame) -> tuple[DataFrame, list[np.ndarray]]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counts(seen: list[np.ndarray]) -> pa.RecordBatch:
-            value, times = np.unique(np.concatenate(seen), return_counts=True)
-            value, times = value[times > 1].view(np.int64), times[times > 1]
+            value, times = repeated_values(seen)
+            value = value.view(np.int64)
             empty = pa.nulls(len(value), pa.int64())
             return pa.RecordBatch.from_arrays(
                 [empty, pa.array(times), pa.array(value), pa.nulls(len(value), pa.list_(pa.int64()))], names
             )
 
         seen, waiting = [], 0
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE_BYTES):
             sets = shingle_sets(batch.column(1))
             bits = [parity_bits(s) for s in sets]
             columns = [
@@ -148,7 +162,7 @@ def describe(docs: DataFrame) -> tuple[DataFrame, list[np.ndarray]]:
             waiting += sum(map(len, sets))
             if waiting > COUNTED_AT_ONCE:
                 yield counts(seen)
-                seen, waiting = [], 0
+                waiting = 0
         if seen:
             yield counts(seen)
 
@@ -175,7 +189,7 @@ def meetings(docs: DataFrame, common: list[np.ndarray]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE_BYTES):
             found, names = [], []
             for shingles in shingle_sets(batch.column(0)):
                 name = set_id(shingles)
@@ -212,7 +226,7 @@ def sets_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.unpackbits(packed.value, bitorder="little").astype(bool)
         marked = (b.filter(pa.array(marks[np.asarray(b.column(0)) % slots])) for b in batches)
-        for batch in text_slices(marked):
+        for batch in text_slices(marked, size=SLICE_BYTES):
             kept = {set_id(s): s.tobytes() for s in shingle_sets(batch.column(1))}
             columns = [pa.array(list(kept), pa.int64()), pa.array(list(kept.values()), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["name", "shingles"])

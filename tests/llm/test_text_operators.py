@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -94,6 +95,16 @@ def test_surroundings_of_a_common_anchor_are_spread(spark, monkeypatch, tmp_path
     test_repeated_passages_match_all_strings(spark, tmp_path)
 
 
+def test_repeated_values_are_counted_in_little_memory():
+    seen = [np.arange(i, 400_000 + i, dtype=np.uint64) for i in range(3)]
+    tracemalloc.start()
+    value, times = jaccard.repeated_values(seen)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert value.tolist() == list(range(1, 400_001)) and sorted(set(times)) == [2, 3] and times.sum() == 1_199_998
+    assert most < 2.5 * 1_200_000 * 8 and not seen
+
+
 def test_copies_are_removed_without_gathering_their_bytes(spark, monkeypatch):
     def refuse(*_):
         raise AssertionError("surroundings that are equal throughout need no sorting")
