@@ -31,6 +31,7 @@ WINDOW = LENGTH - ANCHOR + 1
 PACK_BYTES = 8_000_000  # surroundings of one anchor whose suffixes are sorted together
 VALUES = np.random.default_rng(77).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SLOTS = 1 << 26
+STRING_BYTES = 500_000  # surroundings whose strings are hashed at once, which takes a hundred times their size
 
 
 def _sliding(values: np.ndarray, width: int, choose) -> np.ndarray:
@@ -127,26 +128,30 @@ def surroundings(docs: DataFrame, marks: np.ndarray) -> DataFrame:
     return with_python(docs).mapInArrow(run, ", ".join(f"{n} long" for n in names))
 
 
-def surrounding_bytes(docs: DataFrame, marks: np.ndarray, places: np.ndarray) -> DataFrame:
+def _gathered(batches: Iterator[pa.RecordBatch], marks: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
     """``anchor, doc_id, at, begin, bytes``: marked anchors, and the bytes around them, where these begin at marked places."""
+    for ids, texts in _texts(batches):
+        rows, pieces = [], []
+        for doc_id, data in zip(ids, texts):
+            found, at = anchors(data)
+            begin, end = _around(at, len(data))
+            kept = np.flatnonzero(_marked(found, marks) & _marked(_place(doc_id, begin), places))
+            if len(kept):
+                begin, end = begin[kept], end[kept]
+                rows.append(np.stack([found[kept].view(np.int64), np.full(len(kept), doc_id), at[kept], begin]))
+                pieces += [data[a:b].tobytes() for a, b in zip(begin.tolist(), end.tolist())]
+        if rows:
+            numbers = [pa.array(c) for c in np.concatenate(rows, axis=1)]
+            yield pa.RecordBatch.from_arrays([*numbers, pa.array(pieces, pa.binary())], ["anchor", "doc_id", "at", "begin", "bytes"])
+
+
+def surrounding_bytes(docs: DataFrame, marks: np.ndarray, places: np.ndarray) -> DataFrame:
+    """The rows of _gathered for all of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast((marks, places))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _texts(batches):
-            rows, pieces = [], []
-            for doc_id, data in zip(ids, texts):
-                found, at = anchors(data)
-                begin, end = _around(at, len(data))
-                kept = np.flatnonzero(_marked(found, shared.value[0]) & _marked(_place(doc_id, begin), shared.value[1]))
-                if len(kept):
-                    begin, end = begin[kept], end[kept]
-                    rows.append(np.stack([found[kept].view(np.int64), np.full(len(kept), doc_id), at[kept], begin]))
-                    pieces += [data[a:b].tobytes() for a, b in zip(begin.tolist(), end.tolist())]
-            if rows:
-                numbers = [pa.array(c) for c in np.concatenate(rows, axis=1)]
-                yield pa.RecordBatch.from_arrays([*numbers, pa.array(pieces, pa.binary())], names)
+        return _gathered(batches, *shared.value)
 
-    names = ["anchor", "doc_id", "at", "begin", "bytes"]
     return with_python(docs).mapInArrow(run, "anchor long, doc_id long, at long, begin long, bytes binary")
 
 
@@ -171,26 +176,29 @@ def _repeated(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc_id[found], "first": origin + low[found], "last": origin + high[found] + LENGTH})
 
 
-def spread_strings(rows: DataFrame) -> DataFrame:
-    """``doc_id, first, last`` like _repeated, for anchors with any number of surroundings.
+def spread_strings(docs: DataFrame, marks: np.ndarray, places: np.ndarray) -> DataFrame:
+    """``doc_id, first, last`` like _repeated, for marked anchors with any number of surroundings.
 
     Each string of LENGTH bytes is counted under its own hash, with partial
-    counts before the shuffle.
+    counts before the shuffle. An anchor that is marked by chance does no
+    harm, as its strings are counted alike. Bytes are gathered and hashed in
+    one Python process per task; a second one would stay in memory.
     """
+    shared = docs.sparkSession.sparkContext.broadcast((marks, places))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "bytes"):
-            data, starts = text_bytes(batch.column(3))
+        for batch in text_slices(_gathered(batches, *shared.value), "bytes", STRING_BYTES):
+            data, starts = text_bytes(batch.column(4))
             several = np.diff(starts) - LENGTH + 1
             row = np.repeat(np.arange(len(several)), several)
             offset = np.arange(len(row)) - (np.cumsum(several) - several)[row]
             string = _hash(_totals(data), starts[row] + offset, starts[row] + offset + LENGTH).view(np.int64)
-            doc_id, at, begin = (np.asarray(batch.column(i))[row] for i in range(3))
+            doc_id, at, begin = (np.asarray(batch.column(i))[row] for i in range(1, 4))
             columns = string, _place(doc_id, begin + offset).view(np.int64), doc_id, at, begin + offset
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     names = ["string", "place", "doc_id", "at", "first"]
-    strings = with_python(rows).select("doc_id", "at", "begin", "bytes").mapInArrow(run, ", ".join(f"{n} long" for n in names))
+    strings = with_python(docs).mapInArrow(run, ", ".join(f"{n} long" for n in names))
     places = strings.groupBy("string").agg(F.min("place").alias("low"), F.max("place").alias("high"))
     found = strings.join(places.where("low <> high").select("string"), "string", "left_semi")
     stretches = found.groupBy("doc_id", "at").agg(F.min("first").alias("first"), (F.max("first") + LENGTH).alias("last"))
@@ -228,14 +236,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     if not size:
         return spans
     places = parts.select(F.explode(F.array("least", "most")).alias("place"))
-    few, common = split_common(surrounding_bytes(docs, bitmap(sizes, "anchor", SLOTS), bitmap(places, "place", SLOTS)), sizes)
+    places = bitmap(places, "place", SLOTS)
+    few, _ = split_common(surrounding_bytes(docs, bitmap(sizes, "anchor", SLOTS), places), sizes)
 
     def run(table: pa.Table) -> pa.Table:
         return _repeated(table)
 
     packed = few.withColumn("pack", F.pmod("anchor", F.lit(size * 2 // PACK_BYTES + 1)))
     spans = spans.unionByName(packed.groupBy("pack").applyInArrow(run, "doc_id long, first long, last long"))
-    return spans.unionByName(spread_strings(common)) if largest > PACK_BYTES else spans
+    if largest <= PACK_BYTES:
+        return spans
+    common = bitmap(sizes.where(F.col("size") > PACK_BYTES), "anchor", SLOTS)
+    return spans.unionByName(spread_strings(docs, common, places))
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
