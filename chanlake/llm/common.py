@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.session import ship_package, work_dir
 
 SLICE_BYTES = 2_000_000  # text handled at once by array code inside a task
+BATCH_ROWS = 1000
 
 # A word is a run of bytes other than the space and the controls 9 to 13.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -36,6 +38,22 @@ def with_python(df: DataFrame) -> DataFrame:
     return df
 
 
+@contextmanager
+def short_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run meanwhile pass at most BATCH_ROWS rows to Python at once.
+
+    Spark's default of 10,000 rows takes tens of megabytes for long values,
+    in the executor and in each of its Python processes.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def unit_hash(*parts: Column) -> Column:
     """A number strictly between 0 and 1 that depends only on ``parts``."""
     return (F.shiftrightunsigned(F.xxhash64(*parts), 11).cast("double") + 0.5) / float(1 << 53)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chanlake.functions.bitmaps import bitmap
-from chanlake.llm.common import mix64, stored, text_slices, with_python
+from chanlake.llm.common import mix64, short_batches, stored, text_slices, with_python
 from chanlake.llm.components import connected_components
 from chanlake.llm.words import shingle_sets
 
@@ -224,9 +224,11 @@ def sets_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
     packed = docs.sparkSession.sparkContext.broadcast(bitmap(owners, "doc_id", slots))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.unpackbits(packed.value, bitorder="little").astype(bool)
-        marked = (b.filter(pa.array(marks[np.asarray(b.column(0)) % slots])) for b in batches)
-        for batch in text_slices(marked, size=SLICE_BYTES):
+        def marked(batch: pa.RecordBatch) -> pa.RecordBatch:
+            slot = np.asarray(batch.column(0)) % slots
+            return batch.filter(pa.array(packed.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1))
+
+        for batch in text_slices(map(marked, batches), size=SLICE_BYTES):
             kept = {set_id(s): s.tobytes() for s in shingle_sets(batch.column(1))}
             columns = [pa.array(list(kept), pa.int64()), pa.array(list(kept.values()), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["name", "shingles"])
@@ -338,11 +340,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
     Equal sets count as one throughout, so copies cost nothing; repeated rows
     give repeated results. Null doc_ids count as the smallest.
     """
-    sets, common = describe(docs)
-    met = stored(meetings(docs, common), "set-meetings")
-    names = met.select("name").distinct()
-    sketches = stored(sets.join(names, "name", "left_semi").dropDuplicates(["name"]).select("name", "size", "bits"), "sketches")
-    parts = connected_components(link_sets(docs, sets, met, sketches))
+    with short_batches(docs.sparkSession):  # pairs of whole sets are long
+        sets, common = describe(docs)
+        met = stored(meetings(docs, common), "set-meetings")
+        names = met.select("name").distinct()
+        sketches = stored(sets.join(names, "name", "left_semi").dropDuplicates(["name"]).select("name", "size", "bits"), "sketches")
+        links = link_sets(docs, sets, met, sketches)
+    parts = connected_components(links)
     named = sets.select("doc_id", "size", "name").join(parts.withColumnRenamed("node", "name"), "name", "left")
     named = named.withColumn("part", F.coalesce("component", "name"))
     least = named.where("size > 0").groupBy("part").agg(F.min("doc_id").alias("least"))

@@ -33,23 +33,37 @@ COPY_BYTES = 4_000_000_000  # text scored against one copy of the model's shards
 PACKED = (np.uint64, np.uint32, np.int32, np.uint32)
 # The columns in which n-grams of the model and those of documents meet.
 SCORING = "part int, counted boolean, lang string, size int, gram long, value float, slice long, ids array<long>, data binary"
-LOWER = np.arange(256, dtype=np.uint64)
-LOWER[65:91] += np.uint64(32)
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += np.uint8(32)
 LOWER[9:14] = 32
 
 
 def grams(data: np.ndarray, starts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams of bytes as numbers, and the text that each lies in. None crosses texts."""
+    """N-grams of bytes as numbers, and the text that each lies in. None crosses texts.
+
+    Both take many times the memory of the texts, so they are made in place.
+    """
     folded = LOWER[data]
     count = max(len(data) - order + 1, 0)
     out = np.zeros(count, np.uint64)
     for i in range(order):
-        out = out << np.uint64(8) | folded[i : i + count]
-    row = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[:count]
-    whole = np.arange(count) + order <= starts[row + 1]
+        out <<= np.uint64(8)
+        out |= folded[i : i + count]
+    row = np.repeat(np.arange(len(starts) - 1, dtype=np.uint32), np.diff(starts))[:count]
+    whole = np.ones(count, bool)
+    for i in range(1, order):
+        near_end = starts[1:] - i
+        whole[near_end[(near_end >= 0) & (near_end < count)]] = False
     return out[whole], row[whole]
 
 
+def run_lengths(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in ascending order, and how often each occurs. Sorts in place."""
+    values.sort()
+    heads = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return values[heads], np.diff(heads, append=len(values))
+
+
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, lang, fitted`` of documents labelled good and not toxic.
 
@@ -70,7 +84,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
             langs = np.array(batch.column(0).to_pylist())
             found, row = grams(*text_bytes(batch.column(1)), ORDER)
             for lang in np.unique(langs):
-                value, times = np.unique(found[(langs == lang)[row]], return_counts=True)
+                value, times = run_lengths(found[(langs == lang)[row]])
                 columns = [pa.array([lang] * len(value), pa.string()), pa.array(value.view(np.int64)), pa.array(times)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "times"])
 
@@ -195,8 +209,11 @@ def document_counts(docs: DataFrame, langs: set[str], copies: int) -> DataFrame:
                 out.append(same | {"part": first + name % SHARDS, "ids": ids, "data": counts.tobytes()})
                 if lang not in langs or not len(found):
                     continue
-                pairs, times = np.unique(found << np.uint64(24) | row.astype(np.uint64), return_counts=True)
-                found, row = pairs >> np.uint64(24), (pairs & np.uint64((1 << 24) - 1)).astype(np.int64)
+                found <<= np.uint64(24)
+                found |= row
+                found, times = run_lengths(found)
+                row = (found & np.uint64((1 << 24) - 1)).astype(np.int64)
+                found >>= np.uint64(24)
                 shard = ((found >> np.uint64(8) & np.uint64(0xFFFF)) + np.uint64(zlib.crc32(lang.encode()))) % np.uint64(SHARDS)
                 order = np.argsort(shard.astype(np.uint8), kind="stable")
                 cuts = np.searchsorted(shard[order], np.arange(SHARDS + 1))

@@ -75,9 +75,9 @@ def document_pieces(spark: SparkSession, root: str, model_file: str | None = Non
     environment variable TOKENIZER_DIR names.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    tokens = sentence_pieces.encode(read_table(spark, root, "documents"), model_file)
+    tokens = sentence_pieces.encode_and_decode(read_table(spark, root, "documents"), model_file)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return sentence_pieces.decode(tokens, model_file).select(
+    return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         sha256(ids).alias("ids_sha256"),

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -77,6 +78,22 @@ def _ship_model(df: DataFrame, model_file: str) -> str:
     return os.path.basename(model_file)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], model: Callable) -> Iterator[pa.RecordBatch]:
+    words = None
+    for batch in text_slices(batches):
+        words = words or MarkedWords(model())
+        ids = [words.encode(text or "") for text in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], model: Callable) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for begin in range(0, batch.num_rows, 500):
+            part = batch.slice(begin, 500)
+            texts = [model().decode(ids) if ids else "" for ids in id_lists(part.column(1))]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of each whole ``text`` (null: none).
 
@@ -86,11 +103,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     name = _ship_model(docs, model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = None
-        for batch in text_slices(batches):
-            words = words or MarkedWords(load_model(name))
-            ids = [words.encode(text or "") for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+        return _encoded(batches, cache(lambda: load_model(name)))
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
 
@@ -100,12 +113,21 @@ def decode(tokens: DataFrame, model_file: str) -> DataFrame:
     name = _ship_model(tokens, model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = None
-        for batch in batches:
-            model = model or load_model(name)
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
-                texts = [model.decode(ids) if ids else "" for ids in id_lists(part.column(1))]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+        return _decoded(batches, cache(lambda: load_model(name)))
 
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+
+
+def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
+    """What ``decode`` returns for the ids that ``encode`` gives ``docs``.
+
+    Both run in one Python process per task. Apart, they take two, which stay
+    in an executor's memory for later jobs.
+    """
+    name = _ship_model(docs, model_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = cache(lambda: load_model(name))
+        return _decoded(_encoded(batches, model), model)
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, text string")

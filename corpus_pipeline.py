@@ -58,7 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``doc_id, n_tokens, ids, decoded`` of each row; null texts have no ids and decode to nothing."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    tokens = sentence_pieces.decode(sentence_pieces.encode(docs, model_file), model_file)
+    tokens = sentence_pieces.encode_and_decode(docs, model_file)
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("text").alias("decoded"))
 
 

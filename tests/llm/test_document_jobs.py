@@ -113,3 +113,8 @@ def test_pieces(spark, root):
         ids, row = model.encode(d["text"] or ""), got[d["doc_id"]]
         want = (len(ids), sha(",".join(map(str, ids))), sha(model.decode(ids) if ids else ""))
         assert (row["n_tokens"], row["ids_sha256"], row["decoded_sha256"]) == want, d["text"]
+
+
+def test_pieces_take_one_python_process(spark, root, capsys):
+    queries.document_pieces(spark, root[1]).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1

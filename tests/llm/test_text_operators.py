@@ -115,6 +115,48 @@ def test_copies_are_removed_without_gathering_their_bytes(spark, monkeypatch):
     assert kept.pop(20) == prose(20, 90).encode() and set(kept.values()) == {b""}
 
 
+def test_strings_around_common_anchors_take_one_python_process(spark, capsys):
+    docs = spark.createDataFrame([(1, prose(1, 90))], "doc_id long, text string")
+    marks = np.full(repeats.SLOTS >> 3, 255, np.uint8)
+    repeats.spread_strings(docs, marks, marks).explain()
+    passes = [part.count("MapInArrow") for part in capsys.readouterr().out.split("Exchange")]
+    assert max(passes) == 1
+
+
+def test_near_copies_pass_few_rows_to_python_at_once(spark, monkeypatch):
+    setting, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before, links = spark.conf.get(setting), jaccard.ExactCheck.links
+
+    def noted(self, pairs):
+        seen.append(int(spark.conf.get(setting)))
+        return links(self, pairs)
+
+    monkeypatch.setattr(jaccard.ExactCheck, "links", noted)
+    docs = spark.createDataFrame([(i, prose(1, 60)) for i in range(3)], "doc_id long, text string")
+    assert {r["component_id"] for r in jaccard.near_copies(docs).collect()} == {0}
+    assert set(seen) == {1000} and spark.conf.get(setting) == before
+
+
+def test_ngrams_are_made_in_little_memory():
+    text = np.random.default_rng(3).integers(32, 127, 400_000).astype(np.uint8)
+    starts = np.append(np.arange(0, 400_000, 1000), 400_000)
+    tracemalloc.start()
+    found, row = quality.grams(text, starts, 5)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 400 * 996 and np.bincount(row).tolist() == [996] * 400
+    assert most < 30 * len(text)
+
+
+def test_ngrams_cross_no_text():
+    texts = [b"", b"ab", b"Abcdef", b"c", b"", b"xy z\tq", b"abcd"]
+    starts = np.cumsum([0, *map(len, texts)])
+    found, row = quality.grams(np.frombuffer(b"".join(texts), np.uint8), starts, 5)
+    lower = [t.lower().replace(b"\t", b" ") for t in texts]
+    expected = [(int.from_bytes(t[i : i + 5]), n) for n, t in enumerate(lower) for i in range(len(t) - 4)]
+    assert list(zip(found.tolist(), row.tolist())) == expected
+
+
 def test_shared_strings_match_all_pairs():
     random = np.random.default_rng(5)
     rows = random.integers(0, 2, (60, 40)).astype(np.uint8)
